@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagstone.session import materialize
+
 DEFAULT_ACCURACY = 10000
 # Groups up to this many values are sorted whole (a bounded buffer per group);
 # larger groups use the sketch bracket, whose margin is then at least
@@ -85,18 +87,6 @@ def _select_in_brackets(j: DataFrame, keys: list[str], names: list[str]) -> Data
     return lists.select(*keys, "n", *outs)
 
 
-def _select_sorted(j: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
-    """Exact values at the target ranks by sorting each (small) group's values."""
-    g = j.groupBy(*keys, "n", "_k1", "_k2", "_fr").agg(F.array_sort(F.collect_list("_v")).alias("_s"))
-    outs = []
-    for i, name in enumerate(names):
-        v1 = F.element_at("_s", F.element_at("_k1", i + 1).cast("int"))
-        v2 = F.element_at("_s", F.element_at("_k2", i + 1).cast("int"))
-        fr = F.element_at("_fr", i + 1)
-        outs.append(F.when(fr == 0, v1).otherwise(v1 + (v2 - v1) * fr).alias(name))
-    return g.select(*keys, "n", *outs)
-
-
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -133,40 +123,27 @@ def exact_quantiles(
         fr = F.array(*[x - F.floor(x) for x in pos])
         return [k1.alias("_k1"), k2.alias("_k2"), fr.alias("_fr")]
 
+    def brackets(n: Column, b: Column) -> list[Column]:
+        # Groups of at most SMALL_GROUP values take their whole range.
+        small = n <= F.lit(SMALL_GROUP)
+        lo = F.when(small, F.array_repeat(F.lit(float("-inf")), P)).otherwise(F.slice(b, 1, P))
+        hi = F.when(small, F.array_repeat(F.lit(float("inf")), P)).otherwise(F.slice(b, P + 1, P))
+        return [lo.alias("_lo"), hi.alias("_hi")]
+
     if keys:
         bounds = data.groupBy(*keys).agg(*agg)
-        bounds = bounds.select(
-            *keys,
-            "n",
-            F.slice("_b", 1, P).alias("_lo"),
-            F.slice("_b", P + 1, P).alias("_hi"),
-            *rank_arrays(F.col("n")),
-        )
-        small = bounds.where(F.col("n") <= SMALL_GROUP).drop("_lo", "_hi")
-        large = bounds.where(F.col("n") > SMALL_GROUP)
-        if few_groups:
-            small, large = F.broadcast(small), F.broadcast(large)
-        by_sort = _select_sorted(data.join(small, keys), keys, names)
-        by_bracket = _select_in_brackets(data.join(large, keys), keys, names)
-        return by_sort.unionByName(by_bracket)
+        bounds = materialize(bounds.select(*keys, "n", *brackets(F.col("n"), F.col("_b")), *rank_arrays(F.col("n"))))
+        side = F.broadcast(bounds) if few_groups else bounds
+        return materialize(_select_in_brackets(data.join(side, keys), keys, names))
 
     row = data.agg(*agg).first()
     n = int(row["n"])
     spark = df.sparkSession
     if n == 0:
         return spark.createDataFrame([], "n long, " + ", ".join(f"{c} double" for c in names))
-    lo = [float(x) for x in row["_b"][:P]]
-    hi = [float(x) for x in row["_b"][P:]]
-    j = data.select(
-        "_v",
-        F.lit(n).cast("long").alias("n"),
-        F.array(*[F.lit(x) for x in lo]).alias("_lo"),
-        F.array(*[F.lit(x) for x in hi]).alias("_hi"),
-        *rank_arrays(F.lit(n).cast("long")),
-    )
-    if n <= SMALL_GROUP:
-        return _select_sorted(j, [], names)
-    return _select_in_brackets(j, [], names)
+    b = F.array(*[F.lit(float(x)) for x in row["_b"]])
+    j = data.select("_v", F.lit(n).cast("long").alias("n"), *brackets(F.lit(n), b), *rank_arrays(F.lit(n).cast("long")))
+    return materialize(_select_in_brackets(j, [], names))
 
 
 def kth_smallest(df: DataFrame, value: str, k: int, accuracy: int = DEFAULT_ACCURACY) -> float | None:
@@ -176,13 +153,13 @@ def kth_smallest(df: DataFrame, value: str, k: int, accuracy: int = DEFAULT_ACCU
     if k < 1 or k > n:
         return None
     if n <= SMALL_GROUP:
-        row = data.agg(F.array_sort(F.collect_list("_v")).alias("_s")).first()
-        return float(row["_s"][k - 1])
-    p = (k - 1) / (n - 1) if n > 1 else 0.0
-    m = _margin(accuracy)
-    lo, hi = data.agg(
-        F.percentile_approx("_v", [max(0.0, p - m), min(1.0, p + m)], accuracy).alias("_b")
-    ).first()["_b"]
+        lo, hi = float("-inf"), float("inf")
+    else:
+        p = (k - 1) / (n - 1) if n > 1 else 0.0
+        m = _margin(accuracy)
+        lo, hi = data.agg(
+            F.percentile_approx("_v", [max(0.0, p - m), min(1.0, p + m)], accuracy).alias("_b")
+        ).first()["_b"]
     j = data.select(
         "_v",
         F.lit(n).cast("long").alias("n"),
