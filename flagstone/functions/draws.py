@@ -63,6 +63,24 @@ def uniform_choice(u: Column, values: list[str]) -> Column:
     return F.element_at(arr, (F.floor(u * F.lit(len(values))) + 1).cast("int"))
 
 
+def poisson_cdf(lam: float, tail: float = 1e-15) -> list[float]:
+    """CDF of Poisson(lam) at 0, 1, 2, ... until it is within ``tail`` of one."""
+    out, term, acc, k = [], math.exp(-lam), 0.0, 0
+    while True:
+        acc += term
+        out.append(acc)
+        if acc >= 1.0 - tail or k > 1000:
+            return out
+        k += 1
+        term *= lam / k
+
+
+def poisson_fixed(u: Column, lam: float) -> Column:
+    """Inverse-CDF Poisson draw for a rate known up front: count CDF steps below ``u``."""
+    cdf = F.array(*[F.lit(c) for c in poisson_cdf(lam)])
+    return F.aggregate(cdf, F.lit(0), lambda acc, c: acc + F.when(u > c, 1).otherwise(0))
+
+
 def poisson(u: Column, lam: Column, max_k: int = 60) -> Column:
     """Inverse-CDF Poisson draw: the number of k in 0..max_k with CDF(k) < u."""
     start = F.struct(

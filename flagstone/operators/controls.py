@@ -54,7 +54,7 @@ def cap_flags(flags: DataFrame, n_rows: int, max_pct: float | None) -> DataFrame
     keep = per_row.where(
         (F.col("_key") < F.lit(t)) | ((F.col("_key") == F.lit(t)) & (F.col("row_index") <= F.lit(int(last))))
     ).select("row_index")
-    return flags.join(keep, "row_index", "left_semi")
+    return flags.join(keep, "row_index", "left_semi").select(*flags.columns)
 
 
 def min_support(flags: DataFrame, minimum: int) -> DataFrame:
@@ -62,7 +62,7 @@ def min_support(flags: DataFrame, minimum: int) -> DataFrame:
     if minimum is None or minimum <= 1:
         return flags
     groups = flags.groupBy("columns").count().where(F.col("count") >= minimum).select("columns")
-    return flags.join(groups, "columns", "left_semi")
+    return flags.join(groups, "columns", "left_semi").select(*flags.columns)
 
 
 def suppress_windows(
@@ -85,7 +85,7 @@ def suppress_windows(
         cond = day.between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
         inside = cond if inside is None else inside | cond
     hit = table.where(inside).select(F.col(row_key).cast("long").alias("row_index"))
-    return flags.join(hit, "row_index", "left_anti")
+    return flags.join(hit, "row_index", "left_anti").select(*flags.columns)
 
 
 def whitelist(
@@ -104,7 +104,7 @@ def whitelist(
             F.col(column).cast("double").between(F.lit(float(lo)), F.lit(float(hi)))
         ).select(F.col(row_key).cast("long").alias("row_index"), F.lit(column).alias("columns"))
         out = out.join(allowed, ["row_index", "columns"], "left_anti")
-    return out
+    return out.select(*flags.columns)
 
 
 def column_severity(flags: DataFrame, n_rows: int, high: float = 0.03, medium: float = 0.01) -> DataFrame:

@@ -32,10 +32,13 @@ def numeric_columns(df: DataFrame, configured: Sequence[str] | None = None) -> l
 
 
 def _raw_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Long form ``(column, raw, x)``: raw value as double (NaN kept) and coerced value."""
-    base = df.select(*[F.col(c).try_cast("double").alias(c) for c in columns])
-    long = base.unpivot([], list(columns), "column", "raw")
-    return long.withColumn("x", lenient_double("raw"))
+    """Long form ``(column, raw, x)``: the raw value as text (NaN and unparseable
+    text kept, so they count as values) and the leniently coerced double."""
+    items = F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("raw"), lenient_double(c).alias("x"))
+        for c in columns
+    ])
+    return df.select(F.inline(items))
 
 
 def numeric_profile(

@@ -95,6 +95,7 @@ def exact_quantiles(
     accuracy: int = DEFAULT_ACCURACY,
     few_groups: bool = False,
     names: Sequence[str] | None = None,
+    small_group: int = SMALL_GROUP,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles of the non-null ``value`` per group.
 
@@ -125,16 +126,22 @@ def exact_quantiles(
 
     def brackets(n: Column, b: Column) -> list[Column]:
         # Groups of at most SMALL_GROUP values take their whole range.
-        small = n <= F.lit(SMALL_GROUP)
+        small = n <= F.lit(small_group)
         lo = F.when(small, F.array_repeat(F.lit(float("-inf")), P)).otherwise(F.slice(b, 1, P))
         hi = F.when(small, F.array_repeat(F.lit(float("inf")), P)).otherwise(F.slice(b, P + 1, P))
         return [lo.alias("_lo"), hi.alias("_hi")]
 
     if keys:
         bounds = data.groupBy(*keys).agg(*agg)
-        bounds = materialize(bounds.select(*keys, "n", *brackets(F.col("n"), F.col("_b")), *rank_arrays(F.col("n"))))
-        side = F.broadcast(bounds) if few_groups else bounds
-        return materialize(_select_in_brackets(data.join(side, keys), keys, names))
+        bounds = bounds.select(*keys, "n", *brackets(F.col("n"), F.col("_b")), *rank_arrays(F.col("n")))
+        if few_groups:
+            # One row per group and few groups: keep the small tables on the driver.
+            spark = df.sparkSession
+            bounds = spark.createDataFrame(bounds.collect(), bounds.schema)
+            sel = _select_in_brackets(data.join(F.broadcast(bounds), keys), keys, names)
+            return spark.createDataFrame(sel.collect(), sel.schema)
+        bounds = materialize(bounds)
+        return materialize(_select_in_brackets(data.join(bounds, keys), keys, names))
 
     row = data.agg(*agg).first()
     n = int(row["n"])
@@ -143,16 +150,19 @@ def exact_quantiles(
         return spark.createDataFrame([], "n long, " + ", ".join(f"{c} double" for c in names))
     b = F.array(*[F.lit(float(x)) for x in row["_b"]])
     j = data.select("_v", F.lit(n).cast("long").alias("n"), *brackets(F.lit(n), b), *rank_arrays(F.lit(n).cast("long")))
-    return materialize(_select_in_brackets(j, [], names))
+    sel = _select_in_brackets(j, [], names)
+    return spark.createDataFrame(sel.collect(), sel.schema)
 
 
-def kth_smallest(df: DataFrame, value: str, k: int, accuracy: int = DEFAULT_ACCURACY) -> float | None:
+def kth_smallest(
+    df: DataFrame, value: str, k: int, accuracy: int = DEFAULT_ACCURACY, small_group: int = SMALL_GROUP
+) -> float | None:
     """The exact k-th smallest (1-based) non-null ``value``; None if out of range."""
     data = df.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     n = data.count()
     if k < 1 or k > n:
         return None
-    if n <= SMALL_GROUP:
+    if n <= small_group:
         lo, hi = float("-inf"), float("inf")
     else:
         p = (k - 1) / (n - 1) if n > 1 else 0.0

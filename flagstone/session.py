@@ -44,6 +44,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliably checkpoint ``df`` (eager) so later actions reuse one result."""
+    """Reliably checkpoint ``df`` (eager) so later actions reuse one result.
+
+    The frame is persisted first, so writing the checkpoint reads the
+    computed partitions instead of computing them a second time.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
