@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagstone.session import materialize
@@ -40,7 +40,9 @@ def _select_in_brackets(j: DataFrame, keys: list[str], names: list[str]) -> Data
     (bracket bounds), ``_k1``, ``_k2`` (1-based target ranks) and ``_fr``
     (fraction between them), one element per requested statistic.  Values
     below a bracket are counted under minus infinity, which keeps their rank
-    and collapses them into one partial-aggregation bucket.
+    and collapses them into one partial-aggregation bucket.  The distinct
+    values inside a bracket are then ranked by a running sum of their counts
+    over a sorted window, which spills to disk instead of building one array.
     """
     count = len(names)
     idx = F.sequence(F.lit(0), F.lit(count - 1))
@@ -52,39 +54,33 @@ def _select_in_brackets(j: DataFrame, keys: list[str], names: list[str]) -> Data
             .otherwise(F.lit(float("-inf")))
             .alias("_w"),
             (F.col("_v") <= F.element_at("_hi", i + 1)).alias("_keep"),
+            F.element_at("_k1", i + 1).alias("k1"),
+            F.element_at("_k2", i + 1).alias("k2"),
+            F.element_at("_fr", i + 1).alias("fr"),
         ),
     )
-    ex = j.select(
-        *keys, "n", "_k1", "_k2", "_fr", F.explode(F.filter(items, lambda s: s["_keep"])).alias("_s")
-    ).select(*keys, "n", "_k1", "_k2", "_fr", "_s._i", "_s._w")
-    vc = ex.groupBy(*keys, "n", "_k1", "_k2", "_fr", "_i", "_w").agg(F.count(F.lit(1)).alias("_c"))
-    lists = vc.groupBy(*keys, "n", "_k1", "_k2", "_fr").agg(
-        F.collect_list(F.struct("_i", "_w", "_c")).alias("_l")
+    group = [*keys, "n", "_i", "k1", "k2", "fr"]
+    ex = j.select(*keys, "n", F.explode(F.filter(items, lambda s: s["_keep"])).alias("_s")).select(
+        *keys, "n", "_s._i", "_s._w", "_s.k1", "_s.k2", "_s.fr"
+    )
+    vc = ex.groupBy(*group, "_w").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys, "_i").orderBy("_w").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = vc.withColumn("_cum", F.sum("_c").over(w))
+    before = F.col("_cum") - F.col("_c")
+    hit1 = (before < F.col("k1")) & (F.col("_cum") >= F.col("k1"))
+    hit2 = (before < F.col("k2")) & (F.col("_cum") >= F.col("k2"))
+    picked = (
+        cum.where(hit1 | hit2)
+        .groupBy(*group)
+        .agg(F.max(F.when(hit1, F.col("_w"))).alias("v1"), F.max(F.when(hit2, F.col("_w"))).alias("v2"))
+    )
+    value = F.when(F.col("fr") == 0, F.col("v1")).otherwise(
+        F.col("v1") + (F.col("v2") - F.col("v1")) * F.col("fr")
+    )
+    stats = picked.select(*keys, "n", "_i", value.alias("_q"))
+    return stats.groupBy(*keys, "n").agg(
+        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)]
     )
-
-    def at_rank(items_i, rank):
-        start = F.struct(F.lit(0).cast("long").alias("cum"), F.lit(None).cast("double").alias("v"))
-
-        def step(acc, s):
-            reached = (acc["cum"] < rank) & (acc["cum"] + s["_c"] >= rank)
-            return F.struct(
-                (acc["cum"] + s["_c"]).alias("cum"),
-                F.when(reached, s["_w"]).otherwise(acc["v"]).alias("v"),
-            )
-
-        return F.aggregate(items_i, start, step, lambda acc: acc["v"])
-
-    def index_is(i: int):
-        return lambda s: s["_i"] == i
-
-    outs = []
-    for i, name in enumerate(names):
-        items_i = F.array_sort(F.filter("_l", index_is(i)))
-        v1 = at_rank(items_i, F.element_at("_k1", i + 1))
-        v2 = at_rank(items_i, F.element_at("_k2", i + 1))
-        fr = F.element_at("_fr", i + 1)
-        outs.append(F.when(fr == 0, v1).otherwise(v1 + (v2 - v1) * fr).alias(name))
-    return lists.select(*keys, "n", *outs)
 
 
 def exact_quantiles(
@@ -137,7 +133,14 @@ def exact_quantiles(
         if few_groups:
             # One row per group and few groups: keep the small tables on the driver.
             spark = df.sparkSession
-            bounds = spark.createDataFrame(bounds.collect(), bounds.schema)
+            rows = bounds.collect()
+            if all(r["n"] <= small_group for r in rows):
+                # Every group is known to be small, so the built-in exact
+                # percentile holds at most ``small_group`` values per group.
+                exact = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile("_v", probs).alias("_q"))
+                out = exact.select(*keys, "n", *[F.col("_q")[i].alias(c) for i, c in enumerate(names)])
+                return spark.createDataFrame(out.collect(), out.schema)
+            bounds = spark.createDataFrame(rows, bounds.schema)
             sel = _select_in_brackets(data.join(F.broadcast(bounds), keys), keys, names)
             return spark.createDataFrame(sel.collect(), sel.schema)
         bounds = materialize(bounds)
@@ -148,6 +151,10 @@ def exact_quantiles(
     spark = df.sparkSession
     if n == 0:
         return spark.createDataFrame([], "n long, " + ", ".join(f"{c} double" for c in names))
+    if n <= small_group:
+        exact = data.agg(F.count(F.lit(1)).alias("n"), F.percentile("_v", probs).alias("_q"))
+        out = exact.select("n", *[F.col("_q")[i].alias(c) for i, c in enumerate(names)])
+        return spark.createDataFrame(out.collect(), out.schema)
     b = F.array(*[F.lit(float(x)) for x in row["_b"]])
     j = data.select("_v", F.lit(n).cast("long").alias("n"), *brackets(F.lit(n), b), *rank_arrays(F.lit(n).cast("long")))
     sel = _select_in_brackets(j, [], names)
@@ -163,7 +170,9 @@ def kth_smallest(
     if k < 1 or k > n:
         return None
     if n <= small_group:
-        lo, hi = float("-inf"), float("inf")
+        # At most ``small_group`` values: sort them in one bounded buffer.
+        pick = F.element_at(F.array_sort(F.collect_list("_v")), F.lit(int(k)))
+        return float(data.agg(pick.alias("_q")).first()["_q"])
     else:
         p = (k - 1) / (n - 1) if n > 1 else 0.0
         m = _margin(accuracy)

@@ -120,8 +120,13 @@ def detector_plan(
     plan = []
     long = univariate.long_values(df, cols, spec.row_key)
 
+    counted: list[int] = []
+
     def n_rows() -> int:
-        return df.count()
+        # Counted once and shared by every detector of the run.
+        if not counted:
+            counted.append(df.count())
+        return counted[0]
 
     if settings.iqr:
         plan.append((univariate.IQR_LABEL, n_rows,
