@@ -50,8 +50,10 @@ def seasonal_label(method: str) -> str:
 def _loess(y: np.ndarray, span: int, x: np.ndarray | None = None) -> np.ndarray:
     """Local-linear loess with tricube weights over the ``span`` nearest points."""
     n = len(y)
-    x = np.arange(n, dtype=float) if x is None else np.asarray(x, dtype=float)
     q = int(max(2, min(span, n)))
+    if x is None and q < n:
+        return _loess_even(np.asarray(y, dtype=float), q)
+    x = np.arange(n, dtype=float) if x is None else np.asarray(x, dtype=float)
     out = np.empty(n)
     block = max(1, 2_000_000 // max(n, 1))
     for s in range(0, n, block):
@@ -70,6 +72,28 @@ def _loess(y: np.ndarray, span: int, x: np.ndarray | None = None) -> np.ndarray:
     return out
 
 
+def _loess_even(y: np.ndarray, q: int) -> np.ndarray:
+    """``_loess`` at positions 0..n-1 with ``q < n``: the ``q`` nearest points of
+    each position form one contiguous window, so only that window is weighed."""
+    n = len(y)
+    pos = np.arange(n)
+    start = np.clip(pos - (q - 1) // 2, 0, n - q)
+    win = start[:, None] + np.arange(q)[None, :]
+    xw = win.astype(float)
+    yw = y[win]
+    d = np.abs(xw - pos[:, None])
+    h = np.maximum(pos - start, start + q - 1 - pos).astype(float)
+    w = np.clip(1 - (d / (h[:, None] * 1.000001)) ** 3, 0, None) ** 3
+    sw = w.sum(1)
+    mx = (w * xw).sum(1) / sw
+    my = (w * yw).sum(1) / sw
+    dx = xw - mx[:, None]
+    vx = (w * dx * dx).sum(1)
+    cov = (w * dx * (yw - my[:, None])).sum(1)
+    b = np.where(vx > 0, cov / np.where(vx > 0, vx, 1.0), 0.0)
+    return my + b * (pos - mx)
+
+
 def _moving_average(y: np.ndarray, k: int) -> np.ndarray:
     return np.convolve(y, np.ones(k) / k, mode="valid")
 

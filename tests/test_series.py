@@ -100,3 +100,13 @@ def test_date_parse_forms(spark):
     assert [str(d) if d else None for d in got] == [
         "2024-01-05", "2024-01-06", "2024-01-07", "2024-01-08", None, None, None, None]
     assert timeseries.parse_time(df, "visit_date").where(F.hour("_ts") == 13).count() == 1
+
+
+def test_windowed_loess_matches_full_weighting():
+    rng = np.random.default_rng(7)
+    for n in (5, 20, 92, 365):
+        y = rng.normal(size=n).cumsum()
+        for span in (3, 15, 91, 1000):
+            windowed = series_models._loess(y, span)
+            full = series_models._loess(y, span, np.arange(n, dtype=float))
+            assert np.allclose(windowed, full, rtol=1e-10, atol=1e-10)
