@@ -73,32 +73,40 @@ def test_nan_counts_as_missing(spark):
     assert got == {(6, "univariate.IQR"): (2.0, "high")}
 
 
-@pytest.mark.parametrize("small_group", [10**9, 10])
-def test_exact_quantiles_match_numpy(spark, small_group):
+# Whole groups sorted at once; sketch brackets; brackets narrowed by histogram rounds.
+QUANTILE_PATHS = [
+    dict(small_group=10**9),
+    dict(small_group=10),
+    dict(small_group=10, max_window=5, accuracy=100),
+]
+
+
+@pytest.mark.parametrize("path", QUANTILE_PATHS)
+def test_exact_quantiles_match_numpy(spark, path):
     rng = np.random.default_rng(7)
     hot = np.full(300, 3.0)  # one value holding a third of the rows
     vals = np.concatenate([rng.normal(0, 10, 500), rng.integers(0, 5, 100).astype(float), hot])
     groups = np.where(np.arange(len(vals)) % 3 == 0, "a", "b")
     df = spark.createDataFrame([(str(g), float(v)) for g, v in zip(groups, vals)], "g string, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.98, 1.0]
-    got = {r.g: r for r in quantiles.exact_quantiles(df, "v", probs, by=["g"], small_group=small_group).collect()}
+    got = {r.g: r for r in quantiles.exact_quantiles(df, "v", probs, by=["g"], **path).collect()}
     for g in ("a", "b"):
         expect = np.quantile(vals[groups == g], probs)
         row = got[g]
         for i, e in enumerate(expect):
             assert math.isclose(row[f"q{i}"], e, rel_tol=1e-12, abs_tol=1e-12)
-    whole = quantiles.exact_quantiles(df, "v", probs, small_group=small_group).first()
+    whole = quantiles.exact_quantiles(df, "v", probs, **path).first()
     for i, e in enumerate(np.quantile(vals, probs)):
         assert math.isclose(whole[f"q{i}"], e, rel_tol=1e-12, abs_tol=1e-12)
 
 
-@pytest.mark.parametrize("small_group", [10**9, 10])
-def test_kth_smallest(spark, small_group):
+@pytest.mark.parametrize("path", QUANTILE_PATHS)
+def test_kth_smallest(spark, path):
     vals = [float(x) for x in np.random.default_rng(3).integers(0, 50, 400)]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     ordered = sorted(vals)
     for k in (1, 2, 57, 200, 399, 400):
-        assert quantiles.kth_smallest(df, "v", k, small_group=small_group) == ordered[k - 1]
+        assert quantiles.kth_smallest(df, "v", k, **path) == ordered[k - 1]
     assert quantiles.kth_smallest(df, "v", 401) is None
 
 
