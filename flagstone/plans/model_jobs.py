@@ -105,11 +105,11 @@ def batch_outlier_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged_flags(batch_results(spark, data_dir, settings=BATCH_SETTINGS, ctl=BATCH_CONTROLS))
 
 
-def spiky_outlier_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plant spikes into both inputs, run the loose batch settings, and mark recovered rows.
+def _spiky_run(spark: SparkSession, data_dir: str):
+    """Planted inputs, the loose batch run over them, and every planted row.
 
-    Returns the kept flags with ``planted`` = the cohort that changed the
-    flagged row (null when the row was not touched).
+    Returns (results, cohorts) where ``cohorts`` holds ``dataset``,
+    ``row_index`` and ``cohort`` for every row a planting rule changed.
     """
     from flagstone.plans import inject
 
@@ -122,11 +122,68 @@ def spiky_outlier_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "web_traffic": wt_spiky.drop("cohort"),
     }
     results = batch_results(spark, data_dir, settings=SPIKY_SETTINGS, ctl=SPIKY_CONTROLS, tables=tables)
-    flags = tagged_flags(results)
     cohorts = union_flags([
         am_spiky.select(F.lit("account_metrics").alias("dataset"), F.col("row_id").alias("row_index"), "cohort"),
         wt_spiky.select(F.lit("web_traffic").alias("dataset"), F.col("row_id").alias("row_index"), "cohort"),
-    ])
-    return flags.join(cohorts, ["dataset", "row_index"], "left").select(
+    ]).where(F.col("cohort").isNotNull())
+    return results, cohorts
+
+
+def spiky_outlier_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant spikes into both inputs, run the loose batch settings, and mark recovered rows.
+
+    Returns the kept flags with ``planted`` = the cohort that changed the
+    flagged row (null when the row was not touched).
+    """
+    results, cohorts = _spiky_run(spark, data_dir)
+    return tagged_flags(results).join(cohorts, ["dataset", "row_index"], "left").select(
         "dataset", *FLAG_COLUMNS, F.col("cohort").alias("planted")
     )
+
+
+def flag_recovery_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall of planted anomalies after the spiky run, per dataset, detector and cohort."""
+    results, cohorts = _spiky_run(spark, data_dir)
+    return recovery_table(spark, results, cohorts)
+
+
+def recovery_table(spark: SparkSession, results, cohorts: DataFrame) -> DataFrame:
+    """For every planting cohort and enabled detector of each dataset: how many
+    rows were planted, how many of them carry at least one kept flag of the
+    detector (``any`` = of any detector), and the share recovered.  Detectors
+    that recover nothing still appear, with zero.
+
+    ``results`` are detection results (``dataset``, ``enabled``, ``flags``);
+    ``cohorts`` holds ``dataset``, ``row_index`` and ``cohort`` per planted row.
+    """
+    flagged = tagged_flags(results).select("dataset", "detector", "row_index").distinct()
+    flagged = flagged.unionByName(flagged.select("dataset", F.lit("any").alias("detector"), "row_index").distinct())
+    hits = flagged.join(cohorts, ["dataset", "row_index"]).groupBy("dataset", "detector", "cohort").agg(
+        F.count(F.lit(1)).alias("flagged_rows")
+    )
+    planted = cohorts.groupBy("dataset", "cohort").agg(F.count(F.lit(1)).alias("planted_rows"))
+    # The enabled detector labels of each dataset: a handful of rows per dataset.
+    enabled = spark.createDataFrame(
+        [(r.dataset, label) for r in results for label in [*r.enabled, "any"]], "dataset string, detector string"
+    )
+    grid = planted.join(F.broadcast(enabled), "dataset")
+    out = grid.join(hits, ["dataset", "detector", "cohort"], "left").select(
+        "dataset",
+        "detector",
+        "cohort",
+        F.col("planted_rows").cast("long"),
+        F.coalesce("flagged_rows", F.lit(0)).cast("long").alias("flagged_rows"),
+    )
+    return out.withColumn("recall", F.col("flagged_rows") / F.col("planted_rows"))
+
+
+def traffic_seasonal_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """STL outlier days of every page's daily sessions, one page series per task.
+
+    Each page is reduced to per-day means first, so a page's series holds at
+    most one point per calendar day; flagged days attach to the page's first
+    row of that day.
+    """
+    wt = read_table(spark, data_dir, "web_traffic")
+    flags = series_models.seasonal_flags(wt, "visit_date", ["sessions"], "row_id", "stl", 0.05, by=["page_id"])
+    return flags.select("page_id", *FLAG_COLUMNS)

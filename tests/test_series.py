@@ -110,3 +110,19 @@ def test_windowed_loess_matches_full_weighting():
             windowed = series_models._loess(y, span)
             full = series_models._loess(y, span, np.arange(n, dtype=float))
             assert np.allclose(windowed, full, rtol=1e-10, atol=1e-10)
+
+
+def test_seasonal_flags_by_page_equal_one_run_per_page(spark):
+    a = series_frame(spark, n=120, spike_day=40, seed=1).withColumn("page_id", F.lit("/pricing"))
+    b = series_frame(spark, n=120, spike_day=90, seed=2).withColumn("page_id", F.lit("/blog/a?x=1"))
+    b = b.withColumn("row_id", F.col("row_id") + 10_000)
+    both = a.unionByName(b)
+    cols = ["row_index", "detector", "score", "severity", "columns", "notes"]
+    grouped = series_models.seasonal_flags(both, "visit_date", ["sessions"], "row_id", by=["page_id"])
+    got = sorted(tuple(r) for r in grouped.select("page_id", *cols).collect())
+    expect = []
+    for page, frame in (("/pricing", a), ("/blog/a?x=1", b)):
+        one = series_models.seasonal_flags(frame, "visit_date", ["sessions"], "row_id")
+        expect += [(page, *r) for r in one.select(*cols).collect()]
+    assert got == sorted(expect)
+    assert {r[0] for r in got} == {"/pricing", "/blog/a?x=1"}
