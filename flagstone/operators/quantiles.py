@@ -51,25 +51,21 @@ def _select_in_brackets(j: DataFrame, keys: list[str], names: list[str]) -> Data
     values inside a bracket are then ranked by a running sum of their counts
     over a sorted window, which spills to disk instead of building one array.
     """
-    count = len(names)
-    idx = F.sequence(F.lit(0), F.lit(count - 1))
-    items = F.transform(
-        idx,
-        lambda i: F.struct(
-            i.alias("_i"),
-            F.when(F.col("_v") >= F.element_at("_lo", i + 1), F.col("_v"))
-            .otherwise(F.lit(float("-inf")))
-            .alias("_w"),
-            (F.col("_v") <= F.element_at("_hi", i + 1)).alias("_keep"),
-            F.element_at("_k1", i + 1).alias("k1"),
-            F.element_at("_k2", i + 1).alias("k2"),
-            F.element_at("_fr", i + 1).alias("fr"),
-        ),
-    )
+    # One item per statistic, spelled out so the row-level step stays in
+    # generated code (no per-row lambda evaluation).
+    items = F.array(*[
+        F.struct(
+            F.lit(i).alias("_i"),
+            F.when(F.col("_v") >= F.col("_lo")[i], F.col("_v")).otherwise(F.lit(float("-inf"))).alias("_w"),
+            (F.col("_v") <= F.col("_hi")[i]).alias("_keep"),
+            F.col("_k1")[i].alias("k1"),
+            F.col("_k2")[i].alias("k2"),
+            F.col("_fr")[i].alias("fr"),
+        )
+        for i in range(len(names))
+    ])
     group = [*keys, "n", "_i", "k1", "k2", "fr"]
-    ex = j.select(*keys, "n", F.explode(F.filter(items, lambda s: s["_keep"])).alias("_s")).select(
-        *keys, "n", "_s._i", "_s._w", "_s.k1", "_s.k2", "_s.fr"
-    )
+    ex = j.select(*keys, "n", F.inline(items)).where(F.col("_keep"))
     vc = ex.groupBy(*group, "_w").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys, "_i").orderBy("_w").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = vc.withColumn("_cum", F.sum("_c").over(w))
@@ -93,18 +89,17 @@ def _select_in_brackets(j: DataFrame, keys: list[str], names: list[str]) -> Data
 def _bracket_histogram(j: DataFrame, keys: list[str], count: int, buckets: int) -> DataFrame:
     """Per (group, bracket, bucket): count, min and max of the values in the
     bracket, in equal-width buckets; bucket -1 counts the values below it."""
-    idx = F.sequence(F.lit(0), F.lit(count - 1))
 
-    def item(i):
-        lo = F.element_at("_lo", i + 1)
-        hi = F.element_at("_hi", i + 1)
+    def item(i: int) -> Column:
+        lo = F.col("_lo")[i]
+        hi = F.col("_hi")[i]
         width = (hi - lo) / F.lit(float(buckets))
         inner = F.when(width > 0, F.floor((F.col("_v") - lo) / width)).otherwise(F.lit(0))
         bucket = F.when(F.col("_v") < lo, F.lit(-1)).otherwise(F.least(inner.cast("int"), F.lit(buckets - 1)))
-        return F.struct(i.alias("_i"), bucket.alias("_bk"), (F.col("_v") <= hi).alias("_keep"))
+        return F.struct(F.lit(i).alias("_i"), bucket.alias("_bk"), (F.col("_v") <= hi).alias("_keep"))
 
-    ex = j.select(*keys, "_v", F.explode(F.filter(F.transform(idx, item), lambda s: s["_keep"])).alias("_s"))
-    return ex.groupBy(*keys, F.col("_s._i").alias("_i"), F.col("_s._bk").alias("_bk")).agg(
+    ex = j.select(*keys, "_v", F.inline(F.array(*[item(i) for i in range(count)]))).where(F.col("_keep"))
+    return ex.groupBy(*keys, "_i", "_bk").agg(
         F.count(F.lit(1)).alias("_c"),
         F.min("_v").alias("_mn"),
         F.max("_v").alias("_mx"),
