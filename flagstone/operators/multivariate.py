@@ -29,7 +29,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagstone.functions.draws import uniform
@@ -80,8 +81,19 @@ def _kth_radius(X: np.ndarray, W: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
-def _cell_index(x, cuts):
-    return F.aggregate(F.array(*[F.lit(float(c)) for c in cuts]), F.lit(0), lambda acc, c: acc + F.when(x >= c, 1).otherwise(0))
+def _with_cell_index(df: DataFrame, x: Column, cuts: Sequence[float], out: str) -> DataFrame:
+    """``df`` with ``out`` = the number of cut points at or below ``x``.
+
+    Spark's ``Bucketizer`` finds the slot by binary search, so the cost per
+    row grows with the log of the number of cuts.
+    """
+    if not cuts:
+        return df.withColumn(out, F.lit(0))
+    src = f"{out}_x"
+    splits = [-INF, *[float(c) for c in cuts], INF]
+    staged = df.withColumn(src, x.cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol=src, outputCol=out, handleInvalid="keep").transform(staged)
+    return bucketed.withColumn(out, F.col(out).cast("int")).drop(src)
 
 
 def lof_scores(
@@ -109,8 +121,10 @@ def lof_scores(
         cuts = [[] for _ in cols]
     sizes = [len(c) + 1 for c in cuts]
     strides = [int(np.prod(sizes[j + 1 :])) for j in range(d)]
-    cell = sum((_cell_index(F.col(c), cuts[j]) * F.lit(strides[j]) for j, c in enumerate(cols)), F.lit(0))
-    uniq = materialize(uniq.withColumn("cell", cell.cast("long")))
+    for j, c in enumerate(cols):
+        uniq = _with_cell_index(uniq, F.col(c), cuts[j], f"_c{j}")
+    cell = sum((F.col(f"_c{j}") * F.lit(strides[j]) for j in range(d)), F.lit(0))
+    uniq = materialize(uniq.withColumn("cell", cell.cast("long")).drop(*[f"_c{j}" for j in range(d)]))
 
     # Per-cell upper bound of every point's k-distance.
     radius_schema = "pid long, cell long, r double"
@@ -126,9 +140,9 @@ def lof_scores(
     # Cells a query ball reaches: per-dimension index ranges, then box distance.
     qx = q.select("pid", "r", *cols)
     for j, c in enumerate(cols):
-        lo = _cell_index(F.col(c) - F.col("r"), cuts[j])
-        hi = _cell_index(F.col(c) + F.col("r"), cuts[j])
-        qx = qx.withColumn(f"_i{j}", F.explode(F.sequence(lo, hi)))
+        qx = _with_cell_index(qx, F.col(c) - F.col("r"), cuts[j], "_lo")
+        qx = _with_cell_index(qx, F.col(c) + F.col("r"), cuts[j], "_hi")
+        qx = qx.withColumn(f"_i{j}", F.explode(F.sequence("_lo", "_hi"))).drop("_lo", "_hi")
     box2 = F.lit(0.0)
     for j, c in enumerate(cols):
         arr = F.array(*[F.lit(float(v)) for v in cuts[j]]) if cuts[j] else F.array().cast("array<double>")
