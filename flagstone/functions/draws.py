@@ -77,8 +77,10 @@ def poisson_cdf(lam: float, tail: float = 1e-15) -> list[float]:
 
 def poisson_fixed(u: Column, lam: float) -> Column:
     """Inverse-CDF Poisson draw for a rate known up front: count CDF steps below ``u``."""
-    cdf = F.array(*[F.lit(c) for c in poisson_cdf(lam)])
-    return F.aggregate(cdf, F.lit(0), lambda acc, c: acc + F.when(u > c, 1).otherwise(0))
+    # The CDF steps are constants, so the count is a flat sum of comparisons
+    # that Spark compiles into the row loop.
+    steps = [F.when(u > F.lit(c), 1).otherwise(0) for c in poisson_cdf(lam)]
+    return sum(steps[1:], steps[0])
 
 
 def poisson(u: Column, lam: Column, max_k: int = 60) -> Column:
