@@ -96,6 +96,66 @@ def _with_cell_index(df: DataFrame, x: Column, cuts: Sequence[float], out: str)
     return bucketed.withColumn(out, F.col(out).cast("int")).drop(src)
 
 
+def _bound_sparse_radii(
+    uniq: DataFrame, rad: DataFrame, cols: list[str], sizes: list[int], strides: list[int], k: int
+) -> DataFrame:
+    """Finite k-distance bounds for points whose own cell holds less than k
+    other weight.
+
+    Such a point would otherwise reach every cell.  Its bound is the
+    k-distance among the points of the block of cells around its own, the
+    block growing ring by ring (1, 2, 4... cells) until it holds enough
+    weight; the block lies in the sparse region around the point, so it stays
+    small.  Any subset's k-distance bounds the true one from above.
+    """
+    d = len(cols)
+    pending = rad.where(F.col("r") == INF).select("pid")
+    if pending.isEmpty():
+        return rad
+    schema = "pid long, d double, w long"
+
+    def distances(qpdf: pd.DataFrame, ppdf: pd.DataFrame) -> pd.DataFrame:
+        if qpdf.empty or ppdf.empty:
+            return pd.DataFrame({"pid": [], "d": [], "w": []})
+        QX, QP = qpdf[cols].to_numpy(float), qpdf["pid"].to_numpy()
+        PX, PW, PP = ppdf[cols].to_numpy(float), ppdf["w"].to_numpy(), ppdf["pid"].to_numpy()
+        parts = []
+        step = max(1, 4_000_000 // max(len(PX), 1))
+        for s in range(0, len(QX), step):
+            dd = np.sqrt(((QX[s : s + step, None, :] - PX[None, :, :]) ** 2).sum(-1))
+            own = QP[s : s + step, None] == PP[None, :]
+            ww = np.where(own, PW[None, :] - 1, PW[None, :])
+            qi, pj = np.nonzero(ww > 0)
+            parts.append(pd.DataFrame({"pid": QP[s + qi], "d": dd[qi, pj], "w": ww[qi, pj]}))
+        return pd.concat(parts, ignore_index=True)
+
+    points = uniq.select("cell", "pid", "w", *cols)
+    wnd = Window.partitionBy("pid").orderBy("d").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = []
+    ring = 1
+    while True:
+        q = uniq.join(pending, "pid").select("pid", *cols, *[f"_c{j}" for j in range(d)])
+        for j in range(d):
+            lo = F.greatest(F.col(f"_c{j}") - F.lit(ring), F.lit(0))
+            hi = F.least(F.col(f"_c{j}") + F.lit(ring), F.lit(sizes[j] - 1))
+            q = q.withColumn(f"_b{j}", F.explode(F.sequence(lo, hi)))
+        target = sum((F.col(f"_b{j}") * F.lit(strides[j]) for j in range(d)), F.lit(0)).cast("long")
+        q = materialize(q.select("pid", *cols, target.alias("cell")))
+        cand = q.groupBy("cell").cogroup(points.groupBy("cell")).applyInPandas(distances, schema)
+        bound = materialize(
+            cand.withColumn("cw", F.sum("w").over(wnd)).where(F.col("cw") >= k).groupBy("pid").agg(F.min("d").alias("r2"))
+        )
+        found.append(bound)
+        pending = materialize(pending.join(bound, "pid", "left_anti"))
+        if ring >= max(sizes) or pending.isEmpty():
+            break
+        ring *= 2
+    bounds = found[0]
+    for b in found[1:]:
+        bounds = bounds.unionByName(b)
+    return materialize(rad.join(bounds, "pid", "left").select("pid", "cell", F.coalesce("r2", "r").alias("r")))
+
+
 def lof_scores(
     df: DataFrame, cols: Sequence[str], row_key: str = "row_id", min_pts: int = 10, cell_target: int = 512
 ) -> DataFrame:
@@ -124,7 +184,7 @@ def lof_scores(
     for j, c in enumerate(cols):
         uniq = _with_cell_index(uniq, F.col(c), cuts[j], f"_c{j}")
     cell = sum((F.col(f"_c{j}") * F.lit(strides[j]) for j in range(d)), F.lit(0))
-    uniq = materialize(uniq.withColumn("cell", cell.cast("long")).drop(*[f"_c{j}" for j in range(d)]))
+    uniq = materialize(uniq.withColumn("cell", cell.cast("long")))
 
     # Per-cell upper bound of every point's k-distance.
     radius_schema = "pid long, cell long, r double"
@@ -136,6 +196,7 @@ def lof_scores(
         return pd.DataFrame({"pid": pdf["pid"].to_numpy(), "cell": pdf["cell"].to_numpy(), "r": r})
 
     rad = materialize(uniq.groupBy("cell").applyInPandas(radius, radius_schema))
+    rad = _bound_sparse_radii(uniq, rad, cols, sizes, strides, k)
     q = uniq.join(rad.select("pid", "r"), "pid")
     # Cells a query ball reaches: per-dimension index ranges, then box distance.
     qx = q.select("pid", "r", *cols)

@@ -189,6 +189,21 @@ def test_lof_matches_brute_force_with_duplicates(spark):
         assert (got[i] == e) if np.isinf(e) else math.isclose(got[i], e, rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_lof_matches_brute_force_on_correlated_features(spark):
+    # Points along a noisy diagonal leave most grid cells empty or nearly so,
+    # which forces the ring search for cells with too few neighbours.
+    rng = np.random.default_rng(5)
+    t = rng.uniform(0, 10, 600)
+    X = np.round(np.column_stack([t, t + rng.normal(0, 0.3, 600)]), 2)
+    X[-4:] = [[0, 9], [9, 0], [2, 7], [7, 2]]
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(X)], "row_id long, a double, b double")
+    got = {r.row_index: r.lof for r in multivariate.lof_scores(df, ["a", "b"], "row_id", 10, cell_target=16).collect()}
+    expect = brute_lof(X, 9)
+    assert len(got) == len(X)
+    for i, e in enumerate(expect):
+        assert (got[i] == e) if np.isinf(e) else math.isclose(got[i], e, rel_tol=1e-9, abs_tol=1e-12)
+
+
 def test_isolation_forest_recovers_planted_points(spark):
     rng = np.random.default_rng(5)
     X = rng.normal(0, 1, (2000, 2))
