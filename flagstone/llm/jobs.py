@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagstone.llm import packing, repetition, segment_bpe, sharding, token_files
+from flagstone.llm import covertree, minhash, packing, repetition, segment_bpe, sharding, token_files
 from flagstone.llm.tokens import read_model
 from flagstone.session import scratch_path
 from flagstone.sources.tables import read_table
@@ -51,3 +51,13 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every document to a shard of at most 16 MiB of text."""
     return sharding.extendible_shards(read_table(spark, data_dir, "documents"), max_bytes=1 << 24)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all embeddings with a cosine of 0.9 or more and keep one vector of each linked group."""
+    return covertree.embedding_links(read_table(spark, data_dir, "embeddings"))
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link near-duplicate documents and keep one of each linked group."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"))

@@ -110,3 +110,18 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     total = np.zeros(len(values) + 1, np.int64 if values.dtype.kind in "bui" else np.float64)
     np.cumsum(values, out=total[1:])
     return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows of ``size`` words with A-Z in lower case, and per text the index of its first.
+
+    A text of fewer words has one shingle of all its words, a text without words none.
+    """
+    data = LOWER[data]
+    starts, ends, first = word_spans(data, offsets)
+    words = span_hash(rolling(data), starts, ends)
+    counts = np.diff(first)
+    total = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
+    bounds = np.concatenate([[0], np.cumsum(total)])
+    at = np.repeat(first[:-1] - bounds[:-1], total) + np.arange(bounds[-1])
+    return span_hash(rolling(words), at, at + np.repeat(np.minimum(counts, size), total)), bounds
