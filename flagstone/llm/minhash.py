@@ -7,9 +7,8 @@ are joined into components.
 
 A bucket's documents are first compared with one of them, its hub, which brings
 large groups of copies together in one linear step.  Documents of buckets that
-still lie in several components meet again by their rarest shingles, an exact
-filter, and are compared with 16, 256, ... hubs, up to all of them, so no link
-that could join two components is left untried.
+still lie in several components are then compared with each other in blocks, so
+no link that could join two components is left untried.
 """
 
 from __future__ import annotations
@@ -24,10 +23,14 @@ from pyspark.sql import functions as F
 
 from flagstone.llm.components import connected_components
 from flagstone.llm.texts import mix, shingles, text_slices
-from flagstone.llm.tokens import binary_array
+from flagstone.llm.tokens import binary_array, ragged
 from flagstone.session import materialize
 
 
+#: Documents of a block in which loose documents are compared.
+BLOCK_ROWS = 4096
+
+
 @dataclass(frozen=True)
 class MinHashSettings:
     """``bands`` times ``rows`` universal hash minima; a link has a Jaccard similarity of ``percent`` / 100 or more.
@@ -130,27 +133,70 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, settings: MinHashSettings) ->
     return both.withColumn("common", common).where(100 * F.col("common") >= settings.percent * (F.size("a_set") + F.size("b_set") - F.col("common"))).select("a", "b")
 
 
-def _rare_prefixes(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Buckets (``bucket``, ``key``, ``n``) of documents that share one of their rarest shingles.
+def _loose(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """Documents (``key``, ``component``, ``family``) of buckets that lie in several components.
 
-    Two sets can only reach the threshold if the rarest shingles of each, as many
-    as may be missing from the other and one more, have one in common.  Documents
-    that share a frequent passage and little else therefore do not meet.
+    Documents that meet in such buckets, directly or over others, are one family.
     """
-    items = sets.select("key", F.explode("shingles").alias("bucket"))
-    counts = materialize(items.groupBy("bucket").agg(F.count("*").alias("n")))
-    ranked = items.join(counts, "bucket").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "bucket"))).alias("items"))
-    size = F.size("items")
-    prefix = F.slice("items", 1, size - F.ceil(size * settings.percent / 100).cast("int") + 1)
-    return materialize(ranked.select("key", F.explode(prefix).alias("item")).select("item.bucket", "key", "item.n").where("n > 1"))
-
-
-def _parted(members: DataFrame, parts: DataFrame) -> DataFrame:
-    """The members of buckets whose documents are not all in one component yet, with their ``component``."""
-    placed = members.join(parts, F.col("key") == F.col("node"), "left").select("bucket", "key", "n", F.coalesce("component", "key").alias("component"))
+    placed = members.join(parts, F.col("key") == F.col("node"), "left").select("bucket", "key", "hub", F.coalesce("component", "key").alias("component"))
     placed = materialize(placed)
     several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return materialize(placed.join(materialize(several.select("bucket")), "bucket"))
+    open_ = materialize(placed.join(materialize(several.select("bucket")), "bucket").select("key", "hub", "component").distinct())
+    families = materialize(connected_components(open_, "key", "hub"))
+    return materialize(open_.select("key", "component").distinct().join(families.toDF("key", "family"), "key"))
+
+
+def links_of_blocks(table: pa.Table, settings: MinHashSettings) -> pa.Table:
+    """Links between documents of two blocks, or within one, that lie in different components: one for each two components."""
+    blocks, low, high = table.column("block").to_numpy(), table.column("low")[0].as_py(), table.column("high")[0].as_py()
+    component = table.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+    signs = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).astype(np.uint8).reshape(len(table), -1)
+    lists = table.column("shingles").combine_chunks()
+    bounds = lists.offsets.to_numpy().astype(np.int64)
+    items = np.unique(lists.values.to_numpy(), return_inverse=True)[1]
+    sizes, marks = np.diff(bounds), np.zeros(items.max() + 1, bool)
+    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    # Members of the largest component need no comparison with each other.
+    main = np.bincount(component).argmax()
+    found: dict[tuple[int, int], tuple[int, int]] = {}
+    for ours, theirs in ((left, right), (right, left))[: 1 if low == high else 2]:
+        ours = ours[component[ours] != main]
+        others = np.ascontiguousarray(signs[theirs].T)
+        for some in (ours[i : i + 256] for i in range(0, len(ours), 256)):
+            agree = np.zeros((len(some), len(theirs)), np.uint8)
+            for column, other in zip(signs[some].T, others):
+                agree += column[:, None] == other[None, :]
+            likely = (agree >= (settings.percent / 100 - settings.slack) * len(others)) & (component[some][:, None] != component[theirs][None, :])
+            for row in np.flatnonzero(likely.any(1)).tolist():
+                x, near = some[row], theirs[likely[row]]
+                own = items[bounds[x] : bounds[x + 1]]
+                marks[own] = True
+                ends = np.concatenate([[0], np.cumsum(marks[items[ragged(bounds[near], sizes[near])]])])[np.concatenate([[0], np.cumsum(sizes[near])])]
+                marks[own] = False
+                common = np.diff(ends)
+                for y in near[100 * common >= settings.percent * (sizes[x] + sizes[near] - common)].tolist():
+                    found.setdefault((component[x], component[y]), (x, y))
+    keys = table.column("key").combine_chunks()
+    return pa.table({name: keys.take(pa.array([pair[side] for pair in found.values()], pa.int64())) for side, name in enumerate("ab")})
+
+
+def _links_of_families(loose: DataFrame, sketches: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Links (a, b) between documents of one family that lie in different components.
+
+    Large families are compared block by block; small ones share a block.
+    """
+    sizes = materialize(loose.groupBy("family").agg(F.count("*").alias("n")))
+    shared = max(1, -(-sizes.count() // 100))
+    n_blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    small = F.col("n") <= 100
+    rows = loose.join(sizes, "family").select("key", "component", F.when(small, F.pmod(F.xxhash64("family"), F.lit(shared))).alias("bin"), F.when(~small, F.col("family")).alias("family"), F.pmod(F.xxhash64("key"), n_blocks).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other"))
+    rows = rows.join(sketches.select("key", "signature"), "key").join(sets, "key").withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other")
+    kind = sketches.schema["key"].dataType.simpleString()
+
+    def run(table: pa.Table) -> pa.Table:
+        return links_of_blocks(table, settings)
+
+    return rows.groupBy("bin", "family", "low", "high").applyInArrow(run, f"a {kind}, b {kind}")
 
 
 def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings(), text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -173,18 +219,9 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     likely = materialize(_estimated(tried, sketches, settings))
     links = materialize(_confirmed(likely, _sets_of(likely, docs, settings, text, key), settings))
     parts = materialize(connected_components(links, "a", "b"))
-    loose = materialize(_parted(members.where("n > 2").select("bucket", "key", "n"), parts).select(F.col("key").alias(key)).distinct())
-    sets = materialize(shingle_sets(docs.select(key, text).join(loose, key, "left_semi"), settings.words, text, key))
-    members, hubs = _rare_prefixes(sets, settings), 1
-    while not (astray := _parted(members, parts)).isEmpty():
-        hubs *= 16
-        chosen = astray.where(F.pmod(F.xxhash64("key", F.lit(hubs)), F.lit(1 << 20)) * F.col("n") < hubs * (1 << 20))
-        chosen = materialize(chosen.select("bucket", F.col("key").alias("hub"), F.col("component").alias("hub_component")))
-        met = astray.join(chosen, "bucket").where("component != hub_component")
-        tried = met.select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct()
-        links = materialize(links.unionByName(_confirmed(materialize(_estimated(tried, sketches, settings)), sets, settings)))
-        parts = materialize(connected_components(links, "a", "b"))
-        members = astray.where(F.col("n") > hubs).select("bucket", "key", "n")
+    loose = _loose(members.where("n > 2"), parts)
+    sets = shingle_sets(docs.select(key, text).join(loose.select(F.col("key").alias(key)), key, "left_semi"), settings.words, text, key)
+    links = links.unionByName(materialize(_links_of_families(loose, sketches, sets, settings)))
 
     groups = materialize(connected_components(links.unionByName(copies.toDF("b", "a")), "a", "b"))
     out = sketches.select("key", "n_shingles").join(groups, F.col("key") == F.col("node"), "left")
