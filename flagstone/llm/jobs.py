@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagstone.llm import covertree, minhash, packing, repetition, segment_bpe, sharding, token_files
+from flagstone.llm import covertree, language, minhash, packing, passages, repetition, segment_bpe, sharding, token_files
 from flagstone.llm.tokens import read_model
 from flagstone.session import scratch_path
 from flagstone.sources.tables import read_table
@@ -61,3 +61,17 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link near-duplicate documents and keep one of each linked group."""
     return minhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 200 bytes or more that occurs again anywhere, and digest what is left of each document."""
+    found = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, learning from two thirds of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = language.identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
