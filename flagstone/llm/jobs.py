@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagstone.llm import covertree, language, minhash, packing, passages, repetition, segment_bpe, sharding, token_files
+from flagstone.llm import covertree, language, likelihood, minhash, packing, passages, repetition, segment_bpe, sharding, token_files
 from flagstone.llm.tokens import read_model
 from flagstone.session import scratch_path
 from flagstone.sources.tables import read_table
@@ -75,3 +75,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     found = language.identify_languages(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a recurrent language model learned from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    found = likelihood.document_likelihood(docs, docs.where(~held_out))
+    return found.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 7 == 2).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagstone.llm.texts import LOWER, text_slices
@@ -136,29 +136,38 @@ def fit(labelled: DataFrame, sample_per_language: int, text: str, lang: str) ->
     return _separator(features, families), {f: _separator(features[families == f], labels[families == f]) for f in sorted(set(families.tolist()))}
 
 
+def language_of(text: Column, machines: tuple[Separator | None, dict[str, Separator]]) -> Column:
+    """Struct of ``lang_pred`` and ``score`` (0 to 1) of each text, by the machines that ``fit`` returns."""
+    between, within = machines
+
+    def run(column: pa.Array) -> pa.Array:
+        names, scores = np.full(len(column), "und", object), np.zeros(len(column))
+        for lo, _, data, offsets in text_slices(column) if between else ():
+            known = np.flatnonzero(has_letters(data, offsets))
+            features = frequencies(data, offsets)[known]
+            family, sure = between.predict(features)
+            for i in np.unique(family).tolist():
+                inner, rows = within[between.classes[i]], np.flatnonzero(family == i)
+                best, own = inner.predict(features[rows])
+                names[lo + known[rows]] = np.array(inner.classes, object)[best]
+                scores[lo + known[rows]] = sure[rows] * own
+        return pa.StructArray.from_arrays([pa.array(names.tolist(), pa.string()), pa.array(scores)], ["lang_pred", "score"])
+
+    return F.arrow_udf(run, "lang_pred string, score double")(text)
+
+
 def identify_languages(docs: DataFrame, labelled: DataFrame, sample_per_language: int = 600, text: str = "text", key: str = "doc_id", lang: str = "lang") -> DataFrame:
-    """One row per document: key, ``lang_pred`` and ``score`` (0 to 1), learned from the texts and languages of ``labelled``.
+    """One row per document: key, ``lang_pred`` and ``score``, learned from the texts and languages of ``labelled``.
 
     A text that is null or without letters is ``und`` with score 0, and so is
     every text if there is nothing to learn from.
     """
-    between, within = fit(labelled, sample_per_language, text, lang)
+    machines = fit(labelled, sample_per_language, text, lang)
+    return docs.select(key, language_of(F.col(text), machines).alias("found")).select(key, "found.*")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo, hi, data, offsets in text_slices(batch.column(1)):
-                found, scores = np.full(hi - lo, "und", object), np.zeros(hi - lo)
-                known = np.flatnonzero(has_letters(data, offsets)) if between else np.zeros(0, np.int64)
-                if len(known):
-                    features = frequencies(data, offsets)[known]
-                    family, sure = between.predict(features)
-                    for i in np.unique(family).tolist():
-                        inner, rows = within[between.classes[i]], np.flatnonzero(family == i)
-                        best, own = inner.predict(features[rows])
-                        found[known[rows]] = np.array(inner.classes, object)[best]
-                        scores[known[rows]] = sure[rows] * own
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.array(found.tolist(), pa.string()), pa.array(scores)], ["key", "lang_pred", "score"])
-
-    kind = docs.schema[key].dataType.simpleString()
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"key {kind}, lang_pred string, score double").withColumnRenamed("key", key)
+
+def keep_identified(docs: DataFrame, sample_per_language: int = 600, text: str = "text", lang: str = "lang") -> DataFrame:
+    """The documents in one of the languages that ``docs`` is labelled with, their label replaced by the language found."""
+    machines = fit(docs, sample_per_language, text, lang)
+    found = docs.withColumn(lang, language_of(F.col(text), machines)["lang_pred"])
+    return found.where(F.col(lang) != "und")

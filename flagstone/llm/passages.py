@@ -148,14 +148,16 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     return places.join(stretches, ["anchor", "content"]).select("key", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row per document: key, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the bytes that are left.
+def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "text", key: str = "doc_id", carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: key, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs), ``kept`` (the bytes that are left) and ``carried``.
 
     A byte goes if a string of ``length`` bytes that covers it also starts
     anywhere else in the table, the same document included.  Matches never cross
     documents.  A null text counts as empty; keys must be unique and not null.
+    ``carried`` is a struct of the columns named by ``carry``.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    whole = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.struct(F.lit(None).cast("int").alias("none"), *carry).alias("carried"))
     found = repeated_spans(rows, length).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     kind = docs.schema[key].dataType.simpleString()
 
@@ -171,7 +173,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "te
                 gone = np.cumsum(edges[:-1]) > 0
                 kept = np.concatenate([[0], np.cumsum(~gone)])[offsets]
                 runs_of = np.diff(np.searchsorted(spans(gone, offsets)[0], offsets))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.array(np.diff(offsets)), pa.array(np.diff(offsets) - np.diff(kept)), pa.array(runs_of), binary_array(data[~gone], kept)], ["key", "n_bytes", "n_removed", "n_spans", "kept"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.array(np.diff(offsets)), pa.array(np.diff(offsets) - np.diff(kept)), pa.array(runs_of), binary_array(data[~gone], kept), batch.column(3).slice(lo, hi - lo)], ["key", "n_bytes", "n_removed", "n_spans", "kept", "carried"])
 
-    joined = rows.join(found, "key", "left").select("key", "text", "spans")
-    return joined.mapInArrow(cut, f"key {kind}, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("key", key)
+    joined = whole.join(found, "key", "left").select("key", "text", "spans", "carried")
+    out = f"key {kind}, n_bytes long, n_removed long, n_spans long, kept binary, carried {joined.schema['carried'].dataType.simpleString()}"
+    return joined.mapInArrow(cut, out).withColumnRenamed("key", key)

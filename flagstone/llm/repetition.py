@@ -7,12 +7,11 @@ characters that these windows and repeated lines cover.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagstone.llm.texts import mix, rolling, span_hash, spans, sums, text_slices, window_hashes, word_spans
@@ -85,28 +84,44 @@ def measure(data: np.ndarray, offsets: np.ndarray, lengths: tuple[int, ...]) ->
     return out
 
 
+def _names(rules: RepetitionRules) -> list[str]:
+    return ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "dup_line_chars", *(f"repeat_{n}gram_chars" for n, _ in rules.ngram_shares)]
+
+
+def repetition_figures(text: Column, rules: RepetitionRules = RepetitionRules()) -> Column:
+    """Struct of the repetition figures of each text; a null text has no words."""
+    names, lengths = _names(rules), tuple(n for n, _ in rules.ngram_shares)
+
+    def run(column: pa.Array) -> pa.Array:
+        found = [measure(data, offsets, lengths) for _, _, data, offsets in text_slices(column)]
+        return pa.StructArray.from_arrays([pa.array(np.concatenate([f[n] for f in found] or [np.zeros(0)]), pa.int64()) for n in names], names)
+
+    return F.arrow_udf(run, ", ".join(f"{n} long" for n in names))(text)
+
+
+def verdict(figures: Column, rules: RepetitionRules = RepetitionRules()) -> tuple[Column, Column]:
+    """Whether a text fails the basic rules on length and repeated words, and whether it passes all rules."""
+    words = figures["n_words"]
+    failed = (words < rules.min_words) | (100 * figures["n_repeat_words"] > rules.max_repeat_word_percent * words)
+    fine = figures["dup_line_chars"] <= rules.max_duplicate_line_char_share * figures["word_chars"]
+    fine &= figures["n_symbols"] <= rules.max_symbols_per_word * words
+    for n, share in rules.ngram_shares:
+        fine &= figures[f"repeat_{n}gram_chars"] <= share * figures["word_chars"]
+    return failed, ~failed & fine
+
+
 def repetition_quality(docs: DataFrame, rules: RepetitionRules = RepetitionRules(), text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per document with its repetition figures, ``base_failed`` and ``kept``.
 
     A null or empty text has no words and fails the minimum length.  Repeated
     rows are judged one by one, and columns other than key and text are not read.
     """
-    lengths = tuple(n for n, _ in rules.ngram_shares)
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "dup_line_chars", *(f"repeat_{n}gram_chars" for n in lengths)]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo, hi, data, offsets in text_slices(batch.column(1)):
-                found = measure(data, offsets, lengths)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), *(pa.array(found[n], pa.int64()) for n in names)], ["key", *names])
-
-    kind = docs.schema[key].dataType.simpleString()
-    out = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(run, f"key {kind}, " + ", ".join(f"{n} long" for n in names))
-    failed = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_word_percent * F.col("n_words"))
-    fine = F.col("dup_line_chars") <= rules.max_duplicate_line_char_share * F.col("word_chars")
-    fine &= F.col("n_symbols") <= rules.max_symbols_per_word * F.col("n_words")
-    for n, share in rules.ngram_shares:
-        fine &= F.col(f"repeat_{n}gram_chars") <= share * F.col("word_chars")
-    out = out.withColumn("base_failed", failed).withColumn("kept", ~failed & fine)
-    first = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return out.select(F.col("key").alias(key), *first, *(n for n in names if n not in first))
+    rows = docs.select(key, repetition_figures(F.col(text), rules).alias("figures"))
+    failed, kept = verdict(F.col("figures"), rules)
+    names = _names(rules)
+    return rows.select(key, *(f"figures.{n}" for n in names[:5]), failed.alias("base_failed"), kept.alias("kept"), *(f"figures.{n}" for n in names[5:]))
+
+
+def keep_clean(docs: DataFrame, rules: RepetitionRules = RepetitionRules(), text: str = "text") -> DataFrame:
+    """The documents that pass the rules, with all their columns."""
+    return docs.where(verdict(repetition_figures(F.col(text), rules), rules)[1])
