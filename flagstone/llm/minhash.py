@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagstone.llm.components import connected_components
+from flagstone.llm.joins import key_list
 from flagstone.llm.texts import mix, shingles, text_slices
 from flagstone.llm.tokens import binary_array, ragged
 from flagstone.session import materialize
@@ -122,7 +123,7 @@ def _estimated(pairs: DataFrame, sketches: DataFrame, settings: MinHashSettings)
 
 def _sets_of(pairs: DataFrame, docs: DataFrame, settings: MinHashSettings, text: str, key: str) -> DataFrame:
     """The shingle sets of all documents that stand in ``pairs``."""
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct())
+    wanted = key_list(pairs.select(F.explode(F.array("a", "b")).alias(key)))
     return materialize(shingle_sets(docs.select(key, text).join(wanted, key, "left_semi"), settings.words, text, key))
 
 
@@ -220,7 +221,7 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     links = materialize(_confirmed(likely, _sets_of(likely, docs, settings, text, key), settings))
     parts = materialize(connected_components(links, "a", "b"))
     loose = _loose(members.where("n > 2"), parts)
-    sets = shingle_sets(docs.select(key, text).join(loose.select(F.col("key").alias(key)), key, "left_semi"), settings.words, text, key)
+    sets = shingle_sets(docs.select(key, text).join(key_list(loose.select(F.col("key").alias(key))), key, "left_semi"), settings.words, text, key)
     links = links.unionByName(materialize(_links_of_families(loose, sketches, sets, settings)))
 
     groups = materialize(connected_components(links.unionByName(copies.toDF("b", "a")), "a", "b"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagstone.llm.joins import key_list
 from flagstone.llm.suffix_arrays import common_prefixes, suffix_array
 from flagstone.llm.texts import rolling, span_hash, spans, text_slices
 from flagstone.llm.tokens import binary_array, ragged
@@ -97,6 +98,7 @@ def _cut(docs: DataFrame, wanted: DataFrame, length: int, single: bool) -> DataF
                     yield pa.RecordBatch.from_arrays([anchor[some], content[some], copies[some], values], ["anchor", "content", "copies", "bytes"])
 
     out = f"anchor long, content long, key {kind}, start long, n int" if single else "anchor long, content long, copies long, bytes binary"
+    docs = docs.join(key_list(wanted.select("key")), "key", "left_semi")
     return docs.join(lists, "key").select("key", "text", "runs").mapInArrow(cut, out)
 
 
@@ -158,7 +160,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "te
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     whole = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.struct(F.lit(None).cast("int").alias("none"), *carry).alias("carried"))
-    found = repeated_spans(rows, length).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    stretches = materialize(repeated_spans(rows, length))
+    touched = key_list(stretches.select("key"))
+    found = stretches.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     kind = docs.schema[key].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,6 +179,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "te
                 runs_of = np.diff(np.searchsorted(spans(gone, offsets)[0], offsets))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.array(np.diff(offsets)), pa.array(np.diff(offsets) - np.diff(kept)), pa.array(runs_of), binary_array(data[~gone], kept), batch.column(3).slice(lo, hi - lo)], ["key", "n_bytes", "n_removed", "n_spans", "kept", "carried"])
 
-    joined = whole.join(found, "key", "left").select("key", "text", "spans", "carried")
+    joined = whole.join(touched, "key", "left_semi").join(found, "key").select("key", "text", "spans", "carried")
+    joined = joined.unionByName(whole.join(touched, "key", "left_anti"), allowMissingColumns=True)
     out = f"key {kind}, n_bytes long, n_removed long, n_spans long, kept binary, carried {joined.schema['carried'].dataType.simpleString()}"
     return joined.mapInArrow(cut, out).withColumnRenamed("key", key)
