@@ -16,8 +16,8 @@ LONGEST = 1024
 
 
 def _smaller(text: np.ndarray) -> np.ndarray:
-    """Mask of the suffixes that are smaller than the one to their right; the last counts as smaller."""
-    step = np.append(np.sign(text[1:].astype(np.int16) - text[:-1]), 1)
+    """Mask of the suffixes that are smaller than the one to their right; the last is larger than nothing."""
+    step = np.append(np.sign(text[1:].astype(np.int16) - text[:-1]), -1)
     changes = np.flatnonzero(step)
     return step[changes[np.searchsorted(changes, np.arange(len(text)))]] > 0
 
@@ -89,12 +89,14 @@ def _rank_names(names: np.ndarray) -> np.ndarray:
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Starts of the suffixes of ``text`` (bytes) in ascending order; it must end in a byte smaller than all others."""
+    """Starts of the suffixes of ``text`` (bytes) in ascending order."""
     if len(text) < 2:
         return np.arange(len(text))
     smaller = _smaller(text)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     order = _induce(text, smaller, leftmost)
+    if not len(leftmost):
+        return order
     is_leftmost = np.zeros(len(text), bool)
     is_leftmost[leftmost] = True
     ranked = order[is_leftmost[order]]
