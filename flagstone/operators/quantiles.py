@@ -77,7 +77,7 @@ def _select_in_brackets(j: DataFrame, keys: list[str], names: list[str]) -> Data
         .groupBy(*group)
         .agg(F.max(F.when(hit1, F.col("_w"))).alias("v1"), F.max(F.when(hit2, F.col("_w"))).alias("v2"))
     )
-    value = F.when(F.col("fr") == 0, F.col("v1")).otherwise(
+    value = F.when((F.col("fr") == 0) | (F.col("v1") == F.col("v2")), F.col("v1")).otherwise(
         F.col("v1") + (F.col("v2") - F.col("v1")) * F.col("fr")
     )
     stats = picked.select(*keys, "n", "_i", value.alias("_q"))

@@ -134,7 +134,7 @@ def median_trend(y: np.ndarray, span: int) -> np.ndarray:
     return out
 
 
-def decompose(y: np.ndarray, method: str = "stl", alpha: float = 0.05, max_anoms: float = 0.2) -> pd.DataFrame:
+def decompose(y: np.ndarray, method: str = "stl", alpha: float = 0.05) -> pd.DataFrame:
     """Season, trend, remainder, normal band and anomaly mark for every point."""
     n = len(y)
     if method == "twitter":
@@ -148,12 +148,6 @@ def decompose(y: np.ndarray, method: str = "stl", alpha: float = 0.05, max_anoms
     f = 0.15 / alpha
     lo, hi = q1 - f * (q3 - q1), q3 + f * (q3 - q1)
     outside = (rem < lo) | (rem > hi)
-    limit = int(math.floor(max_anoms * n))
-    if outside.sum() > limit:
-        dist = np.where(rem < lo, lo - rem, rem - hi)
-        keep = np.argsort(-np.where(outside, dist, -np.inf), kind="stable")[:limit]
-        outside = np.zeros(n, dtype=bool)
-        outside[keep] = True
     return pd.DataFrame(
         {
             "observed": y,

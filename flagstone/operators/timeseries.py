@@ -93,13 +93,13 @@ def ar1_residual_flags(
     """
     keys = [*by, "columns"]
     r = ar1_residuals(series, by).where((F.col("s") > 0) & F.col("s").isNotNull())
-    z = F.abs(F.col("resid") / F.col("s"))
+    z = round_even(F.abs(F.col("resid") / F.col("s")), 3)
     out = r.where(z >= F.lit(float(threshold)))
     return out.select(
         *keys,
         "day",
         F.lit(ARIMA_LABEL).alias("detector"),
-        round_even(z, 3).alias("score"),
+        z.alias("score"),
         F.when(z >= F.lit(float(high)), "high").otherwise("medium").alias("severity"),
         F.lit(f"std resid >= {threshold:g}").alias("notes"),
     )

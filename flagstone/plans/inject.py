@@ -42,39 +42,23 @@ def _four_cohorts(df: DataFrame, key: str, shares: tuple[float, float, float, fl
     )
 
 
-def _first_rows(df: DataFrame, key: str, count: int) -> DataFrame:
-    """(key, cohort) for the first ``count`` rows by key: A, C, B for rows 1, 2, 3."""
-    pos = dense_positions(df.select(key), [key], "_pos")
-    labels = F.element_at(F.array(F.lit("A"), F.lit("C"), F.lit("B")), F.col("_pos").cast("int"))
-    return pos.where(F.col("_pos") <= count).select(key, labels.alias("cohort"))
-
-
 def inject_account_spikes(df: DataFrame, seed: int = 42, key: str = "row_id") -> DataFrame:
     """Spend spikes (A, x U(2.5, 4)) and dips (B, x U(0.1, 0.4), at least 0); visit spikes
-    (C, + U{10..25}) and dips (D, - U{5..10}, at least 0).  Tables under 40 rows get
-    three fixed edits: row 1 spend x 5, row 2 visits + 20, row 3 spend x 0.2."""
-    n = df.count()
+    (C, + U{10..25}) and dips (D, - U{5..10}, at least 0)."""
     spend = F.col("monthly_spend").cast("double")
     visits = F.col("visits_30d")
     u = uniform(seed, "account_spike_size", key)
-    if n >= 40:
-        cohorts = _four_cohorts(df, key, (0.05, 0.03, 0.04, 0.03), seed, "account_spike")
-        new_spend = (
-            F.when(F.col("cohort") == "A", spend * uniform_between(u, 2.5, 4.0))
-            .when(F.col("cohort") == "B", _guarded(spend, F.greatest(F.lit(0.0), spend * uniform_between(u, 0.1, 0.4))))
-            .otherwise(spend)
-        )
-        new_visits = (
-            F.when(F.col("cohort") == "C", visits + uniform_int(u, 10, 25))
-            .when(F.col("cohort") == "D", _guarded(visits, F.greatest(F.lit(0), visits - uniform_int(u, 5, 10))))
-            .otherwise(visits)
-        )
-    else:
-        cohorts = _first_rows(df, key, 3)
-        new_spend = (
-            F.when(F.col("cohort") == "A", spend * 5.0).when(F.col("cohort") == "B", spend * 0.2).otherwise(spend)
-        )
-        new_visits = F.when(F.col("cohort") == "C", visits + 20).otherwise(visits)
+    cohorts = _four_cohorts(df, key, (0.05, 0.03, 0.04, 0.03), seed, "account_spike")
+    new_spend = (
+        F.when(F.col("cohort") == "A", spend * uniform_between(u, 2.5, 4.0))
+        .when(F.col("cohort") == "B", _guarded(spend, F.greatest(F.lit(0.0), spend * uniform_between(u, 0.1, 0.4))))
+        .otherwise(spend)
+    )
+    new_visits = (
+        F.when(F.col("cohort") == "C", visits + uniform_int(u, 10, 25))
+        .when(F.col("cohort") == "D", _guarded(visits, F.greatest(F.lit(0), visits - uniform_int(u, 5, 10))))
+        .otherwise(visits)
+    )
     j = df.join(cohorts, key, "left")
     return j.withColumn("monthly_spend", new_spend).withColumn("visits_30d", new_visits.cast("int"))
 
@@ -82,31 +66,22 @@ def inject_account_spikes(df: DataFrame, seed: int = 42, key: str = "row_id") ->
 def inject_traffic_spikes(df: DataFrame, seed: int = 42, key: str = "row_id") -> DataFrame:
     """Clamp bounce rate to [0, 1], then session spikes (A, x U(2.5, 5)), floored crashes
     (B, x U(0.05, 0.3), at least 5), bounce spikes (C, + U(0.35, 0.55), at most 1) and
-    drops (D, - U(0.25, 0.45), at least 0).  Under 40 rows: row 1 sessions x 4,
-    row 2 sessions x 0.2, row 3 bounce + 0.5 (at most 1)."""
-    n = df.count()
+    drops (D, - U(0.25, 0.45), at least 0)."""
     sessions = F.col("sessions").cast("double")
     bounce_raw = F.col("bounce_rate").cast("double")
     bounce = _guarded(bounce_raw, F.least(F.lit(1.0), F.greatest(F.lit(0.0), bounce_raw)))
     u = uniform(seed, "traffic_spike_size", key)
-    if n >= 40:
-        cohorts = _four_cohorts(df, key, (0.05, 0.04, 0.04, 0.04), seed, "traffic_spike")
-        new_sessions = (
-            F.when(F.col("cohort") == "A", sessions * uniform_between(u, 2.5, 5.0))
-            .when(F.col("cohort") == "B", _guarded(sessions, F.greatest(F.lit(5.0), sessions * uniform_between(u, 0.05, 0.3))))
-            .otherwise(sessions)
-        )
-        new_bounce = (
-            F.when(F.col("cohort") == "C", _guarded(bounce, F.least(F.lit(1.0), bounce + uniform_between(u, 0.35, 0.55))))
-            .when(F.col("cohort") == "D", _guarded(bounce, F.greatest(F.lit(0.0), bounce - uniform_between(u, 0.25, 0.45))))
-            .otherwise(bounce)
-        )
-    else:
-        cohorts = _first_rows(df, key, 3).withColumn(
-            "cohort", F.when(F.col("cohort") == "C", "B").when(F.col("cohort") == "B", "C").otherwise(F.col("cohort"))
-        )
-        new_sessions = F.when(F.col("cohort") == "A", sessions * 4.0).when(F.col("cohort") == "B", sessions * 0.2).otherwise(sessions)
-        new_bounce = F.when(F.col("cohort") == "C", _guarded(bounce, F.least(F.lit(1.0), bounce + 0.5))).otherwise(bounce)
+    cohorts = _four_cohorts(df, key, (0.05, 0.04, 0.04, 0.04), seed, "traffic_spike")
+    new_sessions = (
+        F.when(F.col("cohort") == "A", sessions * uniform_between(u, 2.5, 5.0))
+        .when(F.col("cohort") == "B", _guarded(sessions, F.greatest(F.lit(5.0), sessions * uniform_between(u, 0.05, 0.3))))
+        .otherwise(sessions)
+    )
+    new_bounce = (
+        F.when(F.col("cohort") == "C", _guarded(bounce, F.least(F.lit(1.0), bounce + uniform_between(u, 0.35, 0.55))))
+        .when(F.col("cohort") == "D", _guarded(bounce, F.greatest(F.lit(0.0), bounce - uniform_between(u, 0.25, 0.45))))
+        .otherwise(bounce)
+    )
     j = df.join(cohorts, key, "left")
     return j.withColumn("sessions", new_sessions).withColumn("bounce_rate", new_bounce)
 
@@ -151,7 +126,6 @@ def inject_quality_errors(df: DataFrame, level: str = "moderate", seed: int = 12
     if not any((null_share, dup_share, date_share)):
         return df
     keys = materialize(df.select(key).distinct())
-    n = df.count()
     nulls = draw(keys, key, share_size(n, null_share), seed, "quality_country").withColumn("_null", F.lit(True))
     dates = draw(keys, key, share_size(n, date_share), seed, "quality_date").withColumn("_date", F.lit(True))
     copies = draw(keys, key, share_size(n, dup_share), seed, "quality_copy")

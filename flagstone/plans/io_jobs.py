@@ -18,7 +18,7 @@ from flagstone.plans.detection_jobs import ACCOUNTS, account_univariate_result
 from flagstone.schema import FLAG_COLUMNS, flag_output_order
 from flagstone.session import scratch_path
 from flagstone.sources import contracts, diagnostics, files
-from flagstone.sources.tables import read_table, table_path
+from flagstone.sources.tables import read_table
 
 METRICS_TYPES = {
     "row_id": "bigint", "customer_id": "string", "monthly_spend": "double", "visits_30d": "int",
@@ -68,17 +68,14 @@ def diagnostics_record(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _loader(spark: SparkSession, data_dir: str):
-    def load(name: str) -> DataFrame:
-        if not os.path.exists(table_path(data_dir, name)):
-            raise FileNotFoundError(name)
-        return read_table(spark, data_dir, name)
-
-    return load
+    return lambda name: read_table(spark, data_dir, name)
 
 
 def marketing_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing marketing tables and missing required columns (empty when all present)."""
-    return contracts.schema_violations(spark, _loader(spark, data_dir), contracts.MARKETING_REQUIRED)
+    """Missing marketing tables and missing required columns; empty when all are present, else with a warning."""
+    found = contracts.schema_violations(spark, _loader(spark, data_dir), contracts.MARKETING_REQUIRED)
+    contracts.tables_pass(found)
+    return found
 
 
 def marketing_fk_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ Every job takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,13 +136,13 @@ def rule_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column profiles of usage in December 2023 against December 2024."""
     usage = read_table(spark, data_dir, "usage_daily")
-    month = F.date_format("date", "yyyy-MM")
-    return profile.snapshot_drift(usage.where(month == "2023-12"), usage.where(month == "2024-12"))
+    december = [F.col("date").between(date(year, 12, 1), date(year, 12, 31)) for year in (2023, 2024)]
+    return profile.snapshot_drift(usage.where(december[0]), usage.where(december[1]))
 
 
 def usage_approx_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct accounts with usage per month (about 1% error)."""
+    """HyperLogLog++ estimate of distinct accounts with usage per month (0.5% standard error)."""
     usage = read_table(spark, data_dir, "usage_daily")
     return usage.groupBy(F.trunc("date", "month").alias("month")).agg(
-        F.approx_count_distinct("customer_id", 0.01).alias("approx_accounts")
+        F.approx_count_distinct("customer_id", 0.005).alias("approx_accounts")
     )

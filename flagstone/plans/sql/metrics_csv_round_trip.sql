@@ -1,7 +1,3 @@
--- The account_metrics rows a CSV round trip returns. NA is the null marker in
--- the file, so a text value equal to NA (such as the region code) reads back as null.
-SELECT row_id, customer_id, monthly_spend, visits_30d,
-       CASE WHEN plan_type = 'NA' THEN NULL ELSE plan_type END AS plan_type,
-       CASE WHEN region = 'NA' THEN NULL ELSE region END AS region,
-       signup_date
+-- The account_metrics rows that a CSV round trip returns: all of them, unchanged.
+SELECT row_id, customer_id, monthly_spend, visits_30d, plan_type, region, signup_date
 FROM account_metrics

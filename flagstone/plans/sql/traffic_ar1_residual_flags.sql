@@ -17,7 +17,7 @@ pairs AS (SELECT * FROM ordered WHERE y_prev IS NOT NULL AND len >= 10),
 fit AS (SELECT columns, regr_slope(y, y_prev) AS phi, regr_intercept(y, y_prev) AS c FROM pairs GROUP BY columns),
 res AS (SELECT p.*, p.y - f.c - f.phi * p.y_prev AS resid FROM pairs p JOIN fit f USING (columns)),
 sd AS (SELECT columns, stddev_samp(resid) AS s FROM res GROUP BY columns),
-z AS (SELECT r.*, abs(r.resid / sd.s) AS z FROM res r JOIN sd USING (columns) WHERE sd.s > 0)
-SELECT d.row_index, 'timeseries.fable.ARIMA_resid' AS detector, round_even(z * 1000, 0) / 1000 AS score,
+z AS (SELECT r.*, round_even(abs(r.resid / sd.s) * 1000, 0) / 1000 AS z FROM res r JOIN sd USING (columns) WHERE sd.s > 0)
+SELECT d.row_index, 'timeseries.fable.ARIMA_resid' AS detector, z AS score,
        CASE WHEN z >= 4 THEN 'high' ELSE 'medium' END AS severity, z.columns, 'std resid >= 3' AS notes
 FROM z JOIN day_rows d USING (day) WHERE z >= 3

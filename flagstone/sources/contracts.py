@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,9 @@ def schema_violations(
     for table, cols in required.items():
         try:
             schema_cols = load(table).columns
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             missing_tables.append(table)
             continue
         want += [(table, c) for c in cols]
@@ -48,6 +52,14 @@ def schema_violations(
     return tabs.unionByName(cols)
 
 
+def tables_pass(violations: DataFrame) -> bool:
+    """The verdict on a schema check: true without violations, else false with a warning that lists them."""
+    found = [f"{r['problem']}: {r['table_name']} {r['column_name'] or ''}".strip() for r in violations.collect()]
+    if found:
+        warnings.warn("; ".join(found), stacklevel=2)
+    return not found
+
+
 def foreign_key_report(
     load: Callable[[str], DataFrame], relations: list[tuple[str, str, str, str]]
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """CSV and Parquet sources and sinks.
 
 CSV keeps text exactly (no whitespace trimming, quoted line breaks) and
-writes nulls as ``NA`` so that a read with ``nullValue="NA"`` and type
-inference returns the same values.  Flags files are written in flags-file
+writes nulls as backslash-N, as bulk loaders do, so that nulls, empty texts and the
+text ``NA`` stay apart.  Flags files are written in flags-file
 order: the rows are range-partitioned and sorted on the output order, so
 part files follow one another in order and no single task writes them all.
 """
@@ -17,10 +17,9 @@ from flagstone.schema import FLAG_COLUMNS, flag_output_order
 
 CSV_OPTIONS = {
     "header": "true",
-    "nullValue": "NA",
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
     "escape": '"',
 }
 
@@ -31,12 +30,13 @@ def write_csv(df: DataFrame, path: str, partitions: int | None = None) -> None:
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a headed CSV folder with inferred (or given) types and ``NA`` as null.
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False) -> DataFrame:
+    """Read a headed CSV folder with inferred (or given) types.
 
-    A missing path is an error.
+    Texts with line breaks need ``multi_line``; each file is then read by one
+    task.  A missing path is an error.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
     reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
     return reader.csv(path)
 

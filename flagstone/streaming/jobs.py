@@ -7,9 +7,8 @@
   that could drop them.  Replacing the table is idempotent, so a batch
   replayed after a restart neither loses nor double-counts rows.
 * ``run_ingest`` appends every distinct arriving row to a Parquet table.
-  Exact re-deliveries share their arrival time, so de-duplication keys
-  include ``ingested_at`` and the state is evicted by a watermark on it;
-  the file sink's commit log makes restarts exactly-once.
+  Exact re-deliveries share their arrival time, so each batch is compared
+  only with the arrival days that it touches.
 
 Progress lives in the checkpoint folder given to each job; a restart with the
 same folder resumes where the last run stopped.
@@ -32,6 +31,9 @@ TRAFFIC_SCHEMA = (
     "row_id bigint, page_id string, sessions double, bounce_rate double, visit_date string, ingested_at timestamp"
 )
 
+# Partition column of the ingested table.
+ARRIVAL_DAY = "arrival_day"
+
 
 def _source(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int) -> DataFrame:
     return (
@@ -122,18 +124,34 @@ def run_ingest(
     table_path: str,
     schema: str = USAGE_SCHEMA,
     event_time: str = "ingested_at",
-    delay: str = "2 days",
-    files_per_batch: int = 1,
+    files_per_batch: int = 100,
 ) -> None:
-    """Append every distinct arriving row (equal in all columns) to the Parquet table."""
-    rows = _source(spark, source_dir, schema, files_per_batch)
-    distinct = rows.withWatermark(event_time, delay).dropDuplicates(rows.columns)
+    """Append every distinct arriving row (equal in all columns) to the Parquet table, by day of arrival.
+
+    A batch is compared with the days of the table that it touches.  No row is
+    too late, and a batch replayed after a stop finds its own rows and adds none.
+    """
+    rows = _source(spark, source_dir, schema, files_per_batch).withColumn(ARRIVAL_DAY, F.to_date(event_time))
+    table_schema = rows.schema
+    spark.createDataFrame([], table_schema).write.mode("ignore").partitionBy(ARRIVAL_DAY).parquet(table_path)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates()
+        first, last = batch.agg(F.min(ARRIVAL_DAY), F.max(ARRIVAL_DAY)).first()
+        known = batch.sparkSession.read.schema(table_schema).parquet(table_path)
+        known = known.where(F.col(ARRIVAL_DAY).isNull() | F.col(ARRIVAL_DAY).between(F.lit(first), F.lit(last))).alias("known")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in batch.columns]
+        new.alias("new").join(known, same, "left_anti").write.mode("append").partitionBy(ARRIVAL_DAY).parquet(table_path)
+
     query = (
-        distinct.writeStream.outputMode("append")
-        .format("parquet")
+        rows.writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)
-        .option("path", table_path)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+
+
+def ingested_rows(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows that ``run_ingest`` has loaded, with the columns they arrived with."""
+    return spark.read.parquet(table_path).drop(ARRIVAL_DAY)
