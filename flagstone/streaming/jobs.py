@@ -8,7 +8,7 @@
   replayed after a restart neither loses nor double-counts rows.
 * ``run_ingest`` appends every distinct arriving row to a Parquet table.
   Exact re-deliveries share their arrival time, so each batch is compared
-  only with the arrival days that it touches.
+  only with the arrival months that it touches.
 
 Progress lives in the checkpoint folder given to each job; a restart with the
 same folder resumes where the last run stopped.
@@ -32,7 +32,7 @@ TRAFFIC_SCHEMA = (
 )
 
 # Partition column of the ingested table.
-ARRIVAL_DAY = "arrival_day"
+ARRIVAL_MONTH = "arrival_month"
 
 
 def _source(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int) -> DataFrame:
@@ -126,22 +126,22 @@ def run_ingest(
     event_time: str = "ingested_at",
     files_per_batch: int = 100,
 ) -> None:
-    """Append every distinct arriving row (equal in all columns) to the Parquet table, by day of arrival.
+    """Append every distinct arriving row (equal in all columns) to the Parquet table, by month of arrival.
 
-    A batch is compared with the days of the table that it touches.  No row is
+    A batch is compared with the months of the table that it touches.  No row is
     too late, and a batch replayed after a stop finds its own rows and adds none.
     """
-    rows = _source(spark, source_dir, schema, files_per_batch).withColumn(ARRIVAL_DAY, F.to_date(event_time))
+    rows = _source(spark, source_dir, schema, files_per_batch).withColumn(ARRIVAL_MONTH, F.trunc(event_time, "month"))
     table_schema = rows.schema
-    spark.createDataFrame([], table_schema).write.mode("ignore").partitionBy(ARRIVAL_DAY).parquet(table_path)
+    spark.createDataFrame([], table_schema).write.mode("ignore").partitionBy(ARRIVAL_MONTH).parquet(table_path)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         new = batch.dropDuplicates()
-        first, last = batch.agg(F.min(ARRIVAL_DAY), F.max(ARRIVAL_DAY)).first()
+        first, last = batch.agg(F.min(ARRIVAL_MONTH), F.max(ARRIVAL_MONTH)).first()
         known = batch.sparkSession.read.schema(table_schema).parquet(table_path)
-        known = known.where(F.col(ARRIVAL_DAY).isNull() | F.col(ARRIVAL_DAY).between(F.lit(first), F.lit(last))).alias("known")
+        known = known.where(F.col(ARRIVAL_MONTH).isNull() | F.col(ARRIVAL_MONTH).between(F.lit(first), F.lit(last))).alias("known")
         same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in batch.columns]
-        new.alias("new").join(known, same, "left_anti").write.mode("append").partitionBy(ARRIVAL_DAY).parquet(table_path)
+        new.alias("new").join(known, same, "left_anti").write.mode("append").partitionBy(ARRIVAL_MONTH).parquet(table_path)
 
     query = (
         rows.writeStream.foreachBatch(append)
@@ -154,4 +154,4 @@ def run_ingest(
 
 def ingested_rows(spark: SparkSession, table_path: str) -> DataFrame:
     """The rows that ``run_ingest`` has loaded, with the columns they arrived with."""
-    return spark.read.parquet(table_path).drop(ARRIVAL_DAY)
+    return spark.read.parquet(table_path).drop(ARRIVAL_MONTH)
