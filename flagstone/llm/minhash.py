@@ -21,13 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagstone.llm.components import connected_components
+from flagstone.llm.components import connected_components, release_unused
 from flagstone.llm.joins import key_list
 from flagstone.llm.texts import mix, shingles, text_slices
 from flagstone.llm.tokens import binary_array, ragged
 from flagstone.session import materialize
 
-
 #: Documents of a block in which loose documents are compared.
 BLOCK_ROWS = 4096
 
@@ -72,7 +71,11 @@ def _signatures(hashes: np.ndarray, bounds: np.ndarray, n: int) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, settings: MinHashSettings, text: str, key: str) -> DataFrame:
-    """Per document: ``key``, ``n_shingles``, ``set_hash`` (equal for equal sets) and ``signature``."""
+    """Per document: ``key``, ``n_shingles``, ``set_hash`` (equal for equal sets), ``buckets`` and ``signature``.
+
+    ``buckets`` has a hash of each band; ``signature`` has the low byte of each
+    minimum, which is enough for an estimate and a quarter of the size.
+    """
     n = settings.bands * settings.rows
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,11 +87,16 @@ def sketch(docs: DataFrame, settings: MinHashSettings, text: str, key: str) -> D
                 np.cumsum(mix(hashes) * once, out=total[0, 1:])
                 np.cumsum(once, out=total[1, 1:])
                 sets, sizes = total[:, bounds[1:]] - total[:, bounds[:-1]]
-                signatures = binary_array(_signatures(hashes, bounds, n).ravel(), np.arange(hi - lo + 1) * n)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.array(sizes.view(np.int64)), pa.array(sets.view(np.int64)), signatures], ["key", "n_shingles", "set_hash", "signature"])
+                minima = _signatures(hashes, bounds, n)
+                buckets = np.broadcast_to(np.arange(settings.bands, dtype=np.uint64), (hi - lo, settings.bands))
+                for row in range(settings.rows):
+                    buckets = mix(buckets + minima[:, row :: settings.rows] + np.uint64(1))
+                buckets = pa.ListArray.from_arrays(pa.array(np.arange(hi - lo + 1) * settings.bands, pa.int32()), pa.array(buckets.ravel().view(np.int64)))
+                signatures = binary_array(minima.astype(np.uint8).ravel(), np.arange(hi - lo + 1) * n)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.array(sizes.view(np.int64)), pa.array(sets.view(np.int64)), buckets, signatures], ["key", "n_shingles", "set_hash", "buckets", "signature"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(run, f"key {kind}, n_shingles long, set_hash long, signature binary")
+    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(run, f"key {kind}, n_shingles long, set_hash long, buckets array<bigint>, signature binary")
 
 
 def shingle_sets(docs: DataFrame, words: int, text: str, key: str) -> DataFrame:
@@ -113,7 +121,7 @@ def _estimated(pairs: DataFrame, sketches: DataFrame, settings: MinHashSettings)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, n) for c in (2, 3))
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, n) for c in (2, 3))
             yield batch.select([0, 1]).filter(pa.array((left == right).mean(1) >= least))
 
     kind = sketches.schema["key"].dataType.simpleString()
@@ -151,7 +159,7 @@ def links_of_blocks(table: pa.Table, settings: MinHashSettings) -> pa.Table:
     """Links between documents of two blocks, or within one, that lie in different components: one for each two components."""
     blocks, low, high = table.column("block").to_numpy(), table.column("low")[0].as_py(), table.column("high")[0].as_py()
     component = table.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
-    signs = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).astype(np.uint8).reshape(len(table), -1)
+    signs = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(table), -1)
     lists = table.column("shingles").combine_chunks()
     bounds = lists.offsets.to_numpy().astype(np.int64)
     items = np.unique(lists.values.to_numpy(), return_inverse=True)[1]
@@ -212,8 +220,7 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     copies = materialize(copies)
     distinct = sketches.where("n_shingles > 0").join(copies, "key", "left_anti")
 
-    band = [F.xxhash64(F.lit(i), F.expr(f"substring(signature, {4 * settings.rows * i + 1}, {4 * settings.rows})")) for i in range(settings.bands)]
-    met = distinct.select("key", F.explode(F.array(*band)).alias("bucket"))
+    met = distinct.select("key", F.explode("buckets").alias("bucket"))
     buckets = materialize(met.groupBy("bucket").agg(F.min("key").alias("hub"), F.count("*").alias("n")).where("n > 1"))
     members = materialize(met.join(buckets, "bucket"))
     tried = members.where("key != hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
@@ -221,6 +228,8 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     links = materialize(_confirmed(likely, _sets_of(likely, docs, settings, text, key), settings))
     parts = materialize(connected_components(links, "a", "b"))
     loose = _loose(members.where("n > 2"), parts)
+    del met, buckets, members, tried, likely, parts
+    release_unused(docs.sparkSession)
     sets = shingle_sets(docs.select(key, text).join(key_list(loose.select(F.col("key").alias(key))), key, "left_semi"), settings.words, text, key)
     links = links.unionByName(materialize(_links_of_families(loose, sketches, sets, settings)))
 
