@@ -143,5 +143,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, starts: np.ndarray) ->
         low = differ & (~differ + np.uint64(1))
         lengths[open_] += np.where(differ == 0, 8, np.log2(np.maximum(low, 1).astype(np.float64)).astype(np.int64) // 8)
         open_ = open_[differ == 0]
+    # Zero bytes at the end of the text must not match the padding after it.
+    lengths = np.minimum(lengths, n - np.maximum(at, before[at]))
     source = np.cumsum(fresh) - 1
     return np.maximum(0, lengths[source] - (np.arange(n) - at[source]))
