@@ -33,48 +33,70 @@ def initial(head_counts: np.ndarray, tail_counts: np.ndarray) -> Weights:
 def step(w: Weights, ids: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
     """The next state, and the gates that led to it."""
     given, own = w["input"][ids], state @ w["state"]
-    gates = 1 / (1 + np.exp(-(given[:, : 2 * HIDDEN] + own[:, : 2 * HIDDEN])))
+    gates = given[:, : 2 * HIDDEN] + own[:, : 2 * HIDDEN]
+    np.exp(np.negative(gates, out=gates), out=gates)
+    gates += 1
+    np.reciprocal(gates, out=gates)
     keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
     new = np.tanh(given[:, 2 * HIDDEN :] + reset * own[:, 2 * HIDDEN :])
     return new + keep * (state - new), keep, reset, new, own[:, 2 * HIDDEN :]
 
 
-def _softmax(logits: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Natural log of the probability at ``at`` in each row, and all probabilities."""
-    shifted = logits - logits.max(1, keepdims=True)
-    powers = np.exp(shifted)
-    total = powers.sum(1)
-    return shifted[np.arange(len(at)), at] - np.log(total), powers / total[:, None]
+def _softmax(logits: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Natural log of the probability at ``at`` in each row, all probabilities up to a factor, and that factor; overwrites ``logits``."""
+    logits -= logits.max(1, keepdims=True)
+    picked = logits[np.arange(len(at)), at]
+    np.exp(logits, out=logits)
+    total = logits.sum(1, keepdims=True)
+    return picked - np.log(total[:, 0]), logits, total
 
 
 def outputs(w: Weights, states: np.ndarray, ids: np.ndarray, grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Log probabilities of ``ids`` (tail classes stand above ``HEAD``) and, with ``grads``, the loss gradient of the states."""
-    classes = np.where(ids < HEAD, ids // CLASS_WORDS, ids - HEAD + HEAD_CLASSES)
-    logs, shares = _softmax(states @ w["class"] + w["class_bias"], classes)
+    classes = np.where(ids < HEAD, ids // CLASS_WORDS, ids - HEAD + HEAD_CLASSES).astype(np.uint8)
+    order = np.argsort(classes, kind="stable")
+    states, ids, classes = states[order], ids[order], classes[order]
+    bounds = np.searchsorted(classes, np.arange(HEAD_CLASSES + 1))
+    held = [(c, slice(bounds[c], bounds[c + 1])) for c in np.flatnonzero(np.diff(bounds)).tolist()]
+    single, inner = slice(0, bounds[-1]), ids[: bounds[-1]] % CLASS_WORDS
+    logits = w["word_bias"][classes[single]]
+    for c, rows in held:
+        logits[rows] += states[rows] @ w["word"][c]
+    logs, shares, total = _softmax(states @ w["class"] + w["class_bias"], classes)
+    found, inner_shares, inner_total = _softmax(logits, inner)
+    logs[single] += found
     back = np.zeros_like(states)
     if grads is not None:
+        shares /= total
+        inner_shares /= inner_total
         shares[np.arange(len(ids)), classes] -= 1
         grads["class"] += states.T @ shares
         grads["class_bias"] += shares.sum(0)
         back = shares @ w["class"].T
-    order = np.argsort(classes.astype(np.uint8), kind="stable")
-    bounds = np.searchsorted(classes[order], np.arange(HEAD_CLASSES + 1))
-    for c in np.flatnonzero(np.diff(bounds)).tolist():
-        rows = order[bounds[c] : bounds[c + 1]]
-        inner, own = ids[rows] - c * CLASS_WORDS, states[rows]
-        found, shares = _softmax(own @ w["word"][c] + w["word_bias"][c], inner)
-        logs[rows] += found
-        if grads is not None:
-            shares[np.arange(len(rows)), inner] -= 1
-            grads["word"][c] += own.T @ shares
-            grads["word_bias"][c] += shares.sum(0)
-            back[rows] += shares @ w["word"][c].T
-    return logs, back
+        inner_shares[np.arange(len(inner)), inner] -= 1
+        for c, rows in held:
+            grads["word"][c] += states[rows].T @ inner_shares[rows]
+            grads["word_bias"][c] += inner_shares[rows].sum(0)
+            back[rows] += inner_shares[rows] @ w["word"][c].T
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return logs[place], back[place]
+
+
+def _sum_by_id(values: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``ids`` and the sums of their rows of ``values``."""
+    order = np.argsort(ids.astype(np.uint16), kind="stable")
+    ids = ids[order]
+    first = np.flatnonzero(np.diff(ids, prepend=-1))
+    return ids[first], np.add.reduceat(values[order], first, axis=0)
 
 
 def window_gradient(w: Weights, ids: np.ndarray, inside: np.ndarray, state: np.ndarray) -> tuple[float, np.ndarray, Weights]:
-    """Loss, last state and gradient of one window: ``ids`` has a row per step and one before, ``inside`` masks real tokens."""
-    grads = {k: np.zeros_like(v) for k, v in w.items()}
+    """Loss, last state and gradient of one window: ``ids`` has a row per step and one before, ``inside`` masks real tokens.
+
+    The gradient of the input weights has only the rows of the window's words, which ``rows`` names.
+    """
+    grads = {k: np.zeros_like(v) for k, v in w.items() if k != "input"}
     states, past = [state], []
     for t in range(len(ids) - 1):
         state, *gates = step(w, ids[t], state)
@@ -95,7 +117,7 @@ def window_gradient(w: Weights, ids: np.ndarray, inside: np.ndarray, state: np.n
         given[t] = np.hstack([d_gates, d_new])
         grads["state"] += states[t].T @ inner
         ahead = ahead * keep + inner @ w["state"].T
-    np.add.at(grads["input"], ids[:-1].ravel(), given.reshape(-1, 3 * HIDDEN))
+    grads["rows"], grads["input"] = _sum_by_id(given.reshape(-1, 3 * HIDDEN), ids[:-1].ravel())
     return -float(logs.sum()), state, grads
 
 
@@ -109,10 +131,12 @@ def train(w: Weights, texts: list[np.ndarray], start_id: int, memory: Weights, r
     for t in range(0, length, WINDOW):
         part = inside[t : t + WINDOW]
         _, state, grads = window_gradient(w, ids[t : t + WINDOW + 1], part, state)
+        words = grads.pop("rows")
         for k, g in grads.items():
+            at = words if k == "input" else slice(None)
             g /= max(part.sum(), 1)
-            memory[k] += g * g
-            w[k] -= rate * g / np.sqrt(memory[k] + 1e-8)
+            memory[k][at] += g * g
+            w[k][at] -= rate * g / np.sqrt(memory[k][at] + 1e-8)
     return int(inside.sum())
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from flagstone.llm import gru
 from flagstone.llm.texts import LOWER, rolling, span_hash, text_slices, word_spans
+from flagstone.llm.tokens import ragged
 from flagstone.session import materialize
 
 #: Stands for the end of a document among the hashes of words.
@@ -122,10 +123,12 @@ def train_network(rows: DataFrame, vocabulary: Vocabulary, rounds: int) -> gru.W
             for batch in batches:
                 for _, _, data, offsets in text_slices(batch.column(1)):
                     hashes, classes, bounds = tokens(data, offsets)
-                    ids = vocabulary.look_up(hashes, classes)[0]
-                    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                        a += int(hashes[max(a, b - 2)]) % max(1, b - a - TRAIN_TOKENS + 1)
-                        waiting.append(ids[a : min(b, a + TRAIN_TOKENS)])
+                    first, last = bounds[:-1], bounds[1:]
+                    draws = hashes[np.maximum(first, last - 2)] % np.maximum(1, last - first - TRAIN_TOKENS + 1).astype(np.uint64)
+                    first = first + draws.astype(np.int64)
+                    sizes = np.minimum(last - first, TRAIN_TOKENS)
+                    taken = ragged(first, sizes)
+                    waiting += np.split(vocabulary.look_up(hashes[taken], classes[taken])[0], np.cumsum(sizes)[:-1])
                     while len(waiting) >= BATCH:
                         done += gru.train(own, waiting[:BATCH], start_id, memory)
                         del waiting[:BATCH]
