@@ -267,11 +267,17 @@ def lof_threshold(scores: DataFrame, quantile: float = 0.98) -> float | None:
 
 
 def lof_flags(
-    df: DataFrame, cols: Sequence[str], row_key: str = "row_id", min_pts: int = 10, quantile: float = 0.98
+    df: DataFrame, cols: Sequence[str], row_key: str = "row_id", min_pts: int = 10, quantile: float = 0.98,
+    thresholds: dict[str, tuple[float | None, float]] | None = None,
 ) -> DataFrame:
-    """Complete rows whose LOF is at least its ``quantile`` (0.98) over all rows."""
+    """Complete rows whose LOF is at least its ``quantile`` (0.98) over all rows.
+
+    ``thresholds``, if given, receives the cut-off and its quantile under the detector's label.
+    """
     scores = materialize(lof_scores(df, cols, row_key, min_pts))
     thr = lof_threshold(scores, quantile)
+    if thresholds is not None:
+        thresholds[LOF_LABEL] = thr, quantile
     if thr is None:
         return empty_flags(df.sparkSession)
     thr_c = F.lit(float(thr))
@@ -434,11 +440,14 @@ def isolation_forest_flags(
     ntrees: int = 200,
     sample_size: int = 256,
     seed: int = 42,
+    thresholds: dict[str, tuple[float | None, float]] | None = None,
 ) -> DataFrame:
-    """Rows in the top ``contamination`` share of isolation scores."""
+    """Rows in the top ``contamination`` share of isolation scores; ``thresholds`` as in ``lof_flags``."""
     spark = df.sparkSession
     scores = materialize(isolation_scores(df, cols, row_key, ntrees, sample_size, seed))
-    thr, _ = isolation_threshold(scores, contamination)
+    thr, quantile = isolation_threshold(scores, contamination)
+    if thresholds is not None:
+        thresholds[IF_LABEL] = thr, quantile
     n = scores.count()
     if thr is None:
         return empty_flags(spark)

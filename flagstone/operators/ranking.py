@@ -22,14 +22,18 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def dense_positions(
-    df: DataFrame, order: Sequence[Column | str], name: str = "row_index", partitions: int | None = None
+    df: DataFrame, order: Sequence[Column | str], name: str = "row_index", partitions: int | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """``df`` with a 1-based position column under ``order`` (ties in any order)."""
+    """``df`` with a 1-based position column under ``order`` (ties in any order).
+
+    ``keep`` names the columns to carry along (default: all), so that no others are checkpointed.
+    """
     spark = df.sparkSession
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     parted = df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
-    fixed = materialize(parted)
+    fixed = materialize(parted if keep is None else parted.select(*keep))
     counts = fixed.groupBy(F.spark_partition_id().alias("_p")).count().collect()
     per_part = dict((r["_p"], r["count"]) for r in counts)
     offsets, acc = [], 0

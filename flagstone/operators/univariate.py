@@ -38,21 +38,35 @@ def long_values(
     return base.unpivot(["row_index", *by], cols, "columns", "x").where(F.col("x").isNotNull())
 
 
-def iqr_fit(long: DataFrame, k: float = 1.5, by: Sequence[str] = ()) -> DataFrame:
-    """Per (group, column): q1, q3, iqr, lower, upper for columns with a usable spread."""
+def quartiles(long: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per (group, column): n, q1, median and q3, from which both detectors can be fitted."""
+    return exact_quantiles(
+        long, "x", [0.25, 0.5, 0.75], by=[*by, "columns"], few_groups=not by, names=["q1", "median", "q3"]
+    )
+
+
+def iqr_fit(
+    long: DataFrame, k: float = 1.5, by: Sequence[str] = (), known: DataFrame | None = None
+) -> DataFrame:
+    """Per (group, column): q1, q3, iqr, lower, upper; ``known`` quartiles save a pass."""
     keys = [*by, "columns"]
-    q = exact_quantiles(long, "x", [0.25, 0.75], by=keys, few_groups=not by, names=["q1", "q3"])
+    if known is None:
+        known = exact_quantiles(long, "x", [0.25, 0.75], by=keys, few_groups=not by, names=["q1", "q3"])
     return (
-        q.withColumn("iqr", F.col("q3") - F.col("q1"))
+        known.select(*keys, "n", "q1", "q3")
+        .withColumn("iqr", F.col("q3") - F.col("q1"))
         .withColumn("lower", F.col("q1") - F.lit(float(k)) * F.col("iqr"))
         .withColumn("upper", F.col("q3") + F.lit(float(k)) * F.col("iqr"))
     )
 
 
-def mad_fit(long: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def mad_fit(long: DataFrame, by: Sequence[str] = (), known: DataFrame | None = None) -> DataFrame:
     """Per (group, column): median and scaled MAD (1.4826 x median absolute deviation)."""
     keys = [*by, "columns"]
-    med = exact_quantiles(long, "x", [0.5], by=keys, few_groups=not by, names=["median"])
+    med = known
+    if med is None:
+        med = exact_quantiles(long, "x", [0.5], by=keys, few_groups=not by, names=["median"])
+    med = med.select(*keys, "n", "median")
     side = F.broadcast(med.select(*keys, "median")) if not by else med.select(*keys, "median")
     dev = long.join(side, keys).select(*keys, F.abs(F.col("x") - F.col("median")).alias("ad"))
     mad = exact_quantiles(dev, "ad", [0.5], by=keys, few_groups=not by, names=["mad_raw"])
@@ -68,10 +82,11 @@ def iqr_flags(
     k: float = 1.5,
     by: Sequence[str] = (),
     long: DataFrame | None = None,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Flag values strictly outside the Tukey fences ``Q1 - k IQR`` and ``Q3 + k IQR``."""
     long = long if long is not None else long_values(df, columns, row_index, by)
-    fit = iqr_fit(long, k, by)
+    fit = iqr_fit(long, k, by, known)
     return flags_from_fences(long, fit, k, by)
 
 
@@ -109,11 +124,12 @@ def mad_flags(
     z_thresh: float = 3.5,
     by: Sequence[str] = (),
     long: DataFrame | None = None,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Flag values whose robust z-score ``|x - median| / MAD`` is at least ``z_thresh``."""
     long = long if long is not None else long_values(df, columns, row_index, by)
     keys = [*by, "columns"]
-    fit = mad_fit(long, by).where((F.col("mad") > 0) & is_finite("mad"))
+    fit = mad_fit(long, by, known).where((F.col("mad") > 0) & is_finite("mad"))
     side = F.broadcast(fit) if not by else fit
     raw = F.abs(F.col("x") - F.col("median")) / F.col("mad")
     j = long.join(side, keys).where(raw >= F.lit(float(z_thresh)))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +81,10 @@ class DetectionResult:
     raw: DataFrame
     after_cap: DataFrame
     flags: DataFrame
-    extras: dict = field(default_factory=dict)
+    table: DataFrame
+    spec: DatasetSpec
+    settings: DetectorSettings
+    thresholds: dict[str, tuple[float | None, float]] = field(default_factory=dict)
 
     @property
     def enabled(self) -> list[str]:
@@ -111,9 +115,9 @@ def _timed(label: str, rows: Callable[[], int], fn: Callable[[], DataFrame], spa
 
 
 def detector_plan(
-    df: DataFrame, spec: DatasetSpec, settings: DetectorSettings
+    df: DataFrame, spec: DatasetSpec, settings: DetectorSettings, thresholds: dict[str, tuple[float | None, float]]
 ) -> list[tuple[str, Callable[[], int], Callable[[], DataFrame]]]:
-    """(label, rows scanned, flag builder) for every enabled detector."""
+    """(label, rows scanned, flag builder) for every enabled detector; cut-offs go to ``thresholds``."""
     from flagstone.operators import multivariate, series_models
 
     cols = [c for c in spec.numeric_cols if c in df.columns]
@@ -128,21 +132,27 @@ def detector_plan(
             counted.append(df.count())
         return counted[0]
 
+    @cache
+    def known() -> DataFrame | None:
+        # One pass fits the quartiles of both univariate detectors.
+        return univariate.quartiles(long) if settings.iqr and settings.mad else None
+
     if settings.iqr:
         plan.append((univariate.IQR_LABEL, n_rows,
-                     lambda: univariate.iqr_flags(df, cols, spec.row_key, settings.iqr_k, long=long)))
+                     lambda: univariate.iqr_flags(df, cols, spec.row_key, settings.iqr_k, long=long, known=known())))
     if settings.mad:
         plan.append((univariate.MAD_LABEL, n_rows,
-                     lambda: univariate.mad_flags(df, cols, spec.row_key, settings.mad_z, long=long)))
+                     lambda: univariate.mad_flags(df, cols, spec.row_key, settings.mad_z, long=long, known=known())))
     if settings.isolation:
         plan.append((multivariate.IF_LABEL, n_rows,
                      lambda: multivariate.isolation_forest_flags(
                          df, cols, spec.row_key, settings.contamination, settings.ntrees,
-                         settings.sample_size, settings.seed)))
+                         settings.sample_size, settings.seed, thresholds)))
     if settings.lof:
         plan.append((multivariate.LOF_LABEL,
                      lambda: multivariate.complete_rows(df, cols, spec.row_key).count(),
-                     lambda: multivariate.lof_flags(df, cols, spec.row_key, settings.lof_min_pts)))
+                     lambda: multivariate.lof_flags(df, cols, spec.row_key, settings.lof_min_pts,
+                                                    thresholds=thresholds)))
     if spec.time_col and spec.time_col in df.columns:
         if settings.intervention:
             plan.append((series_models.INTERVENTION_LABEL, n_rows,
@@ -175,7 +185,8 @@ def run_detection(
 ) -> DetectionResult:
     """Run every enabled detector on ``df``, then the controls; flags are materialized."""
     spark = df.sparkSession
-    plan = detector_plan(df, spec, settings)
+    thresholds: dict[str, tuple[float | None, float]] = {}
+    plan = detector_plan(df, spec, settings, thresholds)
     for label, fn in extra_detectors:
         plan.append((label, lambda: df.count(), lambda fn=fn: fn(df)))
     runs = [_timed(label, rows, fn, spark) for label, rows, fn in plan]
@@ -184,7 +195,8 @@ def run_detection(
     clean = controls.sanitize_flags(raw)
     capped = materialize(controls.cap_flags(clean, n_rows, ctl.max_flagged_pct))
     kept = materialize(controls.min_support(capped, ctl.min_support_rows))
-    return DetectionResult(spec.name, n_rows, len(df.columns), runs, raw.select(*FLAG_COLUMNS), capped, kept)
+    return DetectionResult(spec.name, n_rows, len(df.columns), runs, raw.select(*FLAG_COLUMNS), capped, kept,
+                           df, spec, settings, thresholds)
 
 
 def stage_counts(result: DetectionResult) -> DataFrame:

@@ -10,15 +10,18 @@ dense position under a total order of all its columns.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagstone.operators import controls, ranking, timeseries, univariate
 from flagstone.operators.quantiles import approx_quantiles
 from flagstone.plans.detect import Controls, DatasetSpec, DetectorSettings, run_detection, stage_counts
+from flagstone.plans.outputs import summary, write_flag_files, write_outputs
 from flagstone.schema import FLAG_COLUMNS, union_flags
-from flagstone.session import materialize
-from flagstone.sources.tables import read_table
+from flagstone.session import materialize, scratch_path
+from flagstone.sources.tables import read_input, read_table
 
 ACCOUNTS = DatasetSpec("account_metrics", ("monthly_spend", "visits_30d"), "row_id")
 TRAFFIC = DatasetSpec("web_traffic", ("sessions", "bounce_rate"), "row_id", "visit_date", ("page_id",))
@@ -31,8 +34,9 @@ VISITS_ALLOWED = [("visits_30d", 0.0, 60.0)]
 
 def _univariate(df: DataFrame, spec: DatasetSpec, k: float = 1.5, z: float = 3.5) -> DataFrame:
     long = univariate.long_values(df, spec.numeric_cols, spec.row_key)
-    return univariate.iqr_flags(df, spec.numeric_cols, spec.row_key, k, long=long).unionByName(
-        univariate.mad_flags(df, spec.numeric_cols, spec.row_key, z, long=long)
+    known = univariate.quartiles(long)
+    return univariate.iqr_flags(df, spec.numeric_cols, spec.row_key, k, long=long, known=known).unionByName(
+        univariate.mad_flags(df, spec.numeric_cols, spec.row_key, z, long=long, known=known)
     )
 
 
@@ -116,11 +120,11 @@ def column_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.column_severity(flags_union(spark, data_dir), n, 0.03, 0.01)
 
 
-def usage_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """usage_daily with ``row_index``: its 1-based position under all columns, nulls first."""
+def usage_positions(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = USAGE_COLUMNS) -> DataFrame:
+    """Columns ``keep`` of usage_daily with ``row_index``: the position under all columns, nulls first."""
     usage = read_table(spark, data_dir, "usage_daily")
     order = [F.col(c).asc_nulls_first() for c in USAGE_ORDER]
-    return ranking.dense_positions(usage, order, "row_index")
+    return ranking.dense_positions(usage, order, "row_index", keep=keep)
 
 
 def usage_minutes_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +136,7 @@ def usage_minutes_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_flags_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAD flags on usage minutes fitted separately per account plan."""
-    usage = usage_positions(spark, data_dir)
+    usage = usage_positions(spark, data_dir, ("customer_id", "active_minutes"))
     plans = read_table(spark, data_dir, "accounts").select(
         "customer_id", F.lower(F.trim("plan_type")).alias("plan")
     )
@@ -152,8 +156,9 @@ def expected_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account column: fences and the IQR and MAD flag counts before controls."""
     am = read_table(spark, data_dir, "account_metrics")
     long = univariate.long_values(am, ACCOUNTS.numeric_cols, "row_id")
-    iqr = univariate.iqr_fit(long, 1.5)
-    mad = univariate.mad_fit(long)
+    known = univariate.quartiles(long)
+    iqr = univariate.iqr_fit(long, 1.5, known=known)
+    mad = univariate.mad_fit(long, known=known)
     stats = iqr.drop("n").join(mad.drop("n"), "columns")
     j = long.join(F.broadcast(stats), "columns")
     usable_iqr = F.col("iqr") > 0
@@ -173,23 +178,27 @@ def account_univariate_result(spark: SparkSession, data_dir: str):
     return run_detection(am, ACCOUNTS, DetectorSettings(), Controls(5.0, 1))
 
 
-def account_univariate_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account run with IQR and MAD, sanitize, 5% cap and support 1, in output order."""
+def account_univariate_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Account run with IQR and MAD, sanitize, 5% cap and support 1, in output order; writes its outputs."""
     result = account_univariate_result(spark, data_dir)
+    write_outputs(spark, [result], out_dir)
     return ranking.flags_in_output_order(result.flags)
 
 
 def batch_results(spark: SparkSession, data_dir: str, names: tuple[str, ...] | None = None,
                   settings: DetectorSettings = DetectorSettings(), ctl: Controls = Controls(10.0, 2),
-                  tables: dict[str, DataFrame] | None = None):
-    """One independent detection run per dataset; ``names`` filters the datasets."""
+                  tables: dict[str, DataFrame] | None = None, own: dict[str, dict] | None = None):
+    """One independent detection run per dataset; ``names`` filters the datasets.
+
+    ``own`` holds settings of single datasets, which replace the common ones one by one.
+    """
     specs = [ACCOUNTS, TRAFFIC]
     out = []
     for spec in specs:
         if names and spec.name not in names:
             continue
         df = tables[spec.name] if tables and spec.name in tables else read_table(spark, data_dir, spec.name)
-        out.append(run_detection(df, spec, settings, ctl))
+        out.append(run_detection(df, spec, replace(settings, **(own or {}).get(spec.name, {})), ctl))
     return out
 
 
@@ -197,22 +206,34 @@ def tagged_flags(results) -> DataFrame:
     return union_flags([r.flags.select(F.lit(r.dataset).alias("dataset"), *FLAG_COLUMNS) for r in results])
 
 
-def batch_univariate_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """IQR and MAD over both detection inputs with a 10% cap and minimum support 2."""
-    return tagged_flags(batch_results(spark, data_dir))
+def batch_univariate_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         names: tuple[str, ...] | None = None) -> DataFrame:
+    """IQR and MAD over both detection inputs with a 10% cap and minimum support 2; writes its outputs."""
+    results = batch_results(spark, data_dir, names)
+    write_outputs(spark, results, out_dir)
+    return tagged_flags(results)
+
+
+def configured_batch(spark: SparkSession, inputs: dict[str, tuple[str, str | None]], own: dict[str, dict],
+                     out_dir: str | None = None) -> DataFrame:
+    """Batch run over inputs of any format, each with its own settings over the common ones; writes its outputs.
+
+    ``inputs`` maps a dataset to its path and, where the extension does not tell, its format.
+    """
+    tables = {name: read_input(spark, path, kind) for name, (path, kind) in inputs.items()}
+    results = batch_results(spark, "", tuple(inputs), tables=tables, own=own)
+    write_outputs(spark, results, out_dir)
+    return tagged_flags(results)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset of the batch run: rows, columns, enabled detectors, kept flags."""
-    rows = [(r.dataset, r.n_rows, r.n_columns, r.enabled, r.flags.count()) for r in batch_results(spark, data_dir)]
-    return spark.createDataFrame(
-        rows, "dataset string, n_rows long, n_columns int, detectors array<string>, total_flags long"
-    )
+    return summary(spark, batch_results(spark, data_dir))
 
 
 def flag_counts_by_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept flags, flagged rows and severity counts per dataset and detector."""
-    flags = batch_univariate_run(spark, data_dir)
+    flags = tagged_flags(batch_results(spark, data_dir))
     return flags.groupBy("dataset", "detector").agg(
         F.count(F.lit(1)).alias("flags"),
         F.count_distinct("row_index").alias("rows"),
@@ -229,11 +250,13 @@ def control_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_counts(result)
 
 
-def usage_outlier_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usage run: IQR and MAD on minutes and sessions, sanitize, 10% cap, support 2."""
+def usage_outlier_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Usage run: IQR and MAD on minutes and sessions, sanitize, 10% cap, support 2; writes its flags file."""
     usage = usage_positions(spark, data_dir)
     spec = DatasetSpec("usage_daily", USAGE_COLUMNS, "row_index")
-    return run_detection(usage, spec, DetectorSettings(), Controls(10.0, 2)).flags
+    result = run_detection(usage, spec, DetectorSettings(), Controls(10.0, 2))
+    write_flag_files([result], out_dir or scratch_path(spark, "run"))
+    return result.flags
 
 
 def usage_approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

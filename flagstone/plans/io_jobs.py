@@ -12,10 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagstone.operators import ranking
+from flagstone.operators import controls, univariate
 from flagstone.plans.detect import Controls, DetectorSettings, run_detection
 from flagstone.plans.detection_jobs import ACCOUNTS, account_univariate_result
-from flagstone.schema import FLAG_COLUMNS, flag_output_order
 from flagstone.session import scratch_path
 from flagstone.sources import contracts, diagnostics, files
 from flagstone.sources.tables import read_table
@@ -40,10 +39,7 @@ def flags_csv_write(spark: SparkSession, data_dir: str, out_dir: str | None = No
     result = account_univariate_result(spark, data_dir)
     path = os.path.join(out_dir or scratch_path(spark, "flags"), "account_metrics")
     files.write_flags(result.flags, path)
-    schema = "row_index bigint, detector string, score double, severity string, columns string, notes string"
-    back = files.read_csv(spark, path, schema)
-    lined = ranking.dense_positions(back, flag_output_order(), "line")
-    return lined.select("line", *FLAG_COLUMNS)
+    return files.read_flags(spark, path)
 
 
 def usage_parquet_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,11 +53,14 @@ def usage_parquet_by_month(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def diagnostics_record(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The account diagnostics record (IQR, MAD, LOF run) written as JSON and read back."""
+    """The account diagnostics record (IQR, MAD, LOF run) written as JSON and read back.
+
+    Its top flags are those of the univariate detectors, under a cap of their own.
+    """
     am = read_table(spark, data_dir, "account_metrics")
-    settings = DetectorSettings(lof=True)
-    result = run_detection(am, ACCOUNTS, settings, Controls(5.0, 1))
-    rec = diagnostics.record(am, ACCOUNTS, settings, result)
+    result = run_detection(am, ACCOUNTS, DetectorSettings(lof=True), Controls(5.0, 1))
+    single = result.raw.where(F.col("detector").isin(univariate.IQR_LABEL, univariate.MAD_LABEL))
+    rec = diagnostics.record(result, controls.cap_flags(single, result.n_rows, 5.0))
     path = os.path.join(out_dir or scratch_path(spark, "diagnostics"), ACCOUNTS.name)
     diagnostics.write_record(rec, path)
     return diagnostics.flat_view(diagnostics.read_record(spark, path))

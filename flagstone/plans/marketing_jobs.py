@@ -100,7 +100,7 @@ def marketing_dataset_build(spark: SparkSession, data_dir: str, out_dir: str | N
     tables = marketing.build_marketing_dataset(spark, n, str(span["a"]), str(span["b"]))
     root = out_dir or scratch_path(spark, "marketing")
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(os.path.join(root, f"{name}.parquet"))
+        df.write.parquet(os.path.join(root, f"{name}.parquet"))
 
     def load(contract_name: str) -> DataFrame:
         generated = {v: k for k, v in BUILD_NAMES.items()}[contract_name]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flagstone.operators import multivariate, ranking, series_models
 from flagstone.plans.detect import Controls, DetectorSettings, run_detection
 from flagstone.plans.detection_jobs import ACCOUNTS, TRAFFIC, batch_results, tagged_flags
+from flagstone.plans.outputs import write_outputs
 from flagstone.schema import FLAG_COLUMNS, union_flags
 from flagstone.session import materialize
 from flagstone.sources.tables import read_table
@@ -93,16 +94,19 @@ def detector_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.metrics(spark)
 
 
-def account_outlier_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account run with IQR, MAD and isolation forest, 5% cap, in flags-file order."""
+def account_outlier_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Account run with IQR, MAD and isolation forest, 5% cap, in flags-file order; writes its outputs."""
     am = read_table(spark, data_dir, "account_metrics")
     result = run_detection(am, ACCOUNTS, FULL_ACCOUNT_SETTINGS, FULL_ACCOUNT_CONTROLS)
+    write_outputs(spark, [result], out_dir)
     return ranking.flags_in_output_order(result.flags)
 
 
-def batch_outlier_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both detection inputs with IQR, MAD, forest, LOF and seasonal detectors, 10% cap, support 2."""
-    return tagged_flags(batch_results(spark, data_dir, settings=BATCH_SETTINGS, ctl=BATCH_CONTROLS))
+def batch_outlier_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both detection inputs with IQR, MAD, forest, LOF and seasonal detectors, 10% cap, support 2; writes its outputs."""
+    results = batch_results(spark, data_dir, settings=BATCH_SETTINGS, ctl=BATCH_CONTROLS)
+    write_outputs(spark, results, out_dir)
+    return tagged_flags(results)
 
 
 def _spiky_run(spark: SparkSession, data_dir: str):

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagstone.operators import multivariate, profile, ranking
-from flagstone.plans.detect import DatasetSpec, DetectionResult, DetectorSettings
-from flagstone.session import materialize
+from flagstone.plans.detect import DetectionResult
 
 PROFILE_FIELDS = ["column", "n", "n_na", "pct_na", "n_unique", "mean", "sd", "min", "q1", "median", "q3", "max",
                   "iqr_lower", "iqr_upper", "mad_lower", "mad_upper"]
@@ -35,19 +34,17 @@ RECORD_SCHEMA = (
 )
 
 
-def record(df: DataFrame, spec: DatasetSpec, settings: DetectorSettings, result: DetectionResult) -> DataFrame:
-    """The nested one-row diagnostics record of a finished detection run."""
+def record(result: DetectionResult, reported: DataFrame | None = None) -> DataFrame:
+    """The nested one-row diagnostics record of a finished detection run.
+
+    Its top flags come from ``reported``, by default the flags that the run kept.
+    """
+    df, spec, settings = result.table, result.spec, result.settings
     spark = df.sparkSession
     cols = [c for c in spec.numeric_cols if c in df.columns]
-    lof_thr = lof_q = if_thr = if_q = None
-    if settings.lof:
-        scores = materialize(multivariate.lof_scores(df, cols, spec.row_key, settings.lof_min_pts))
-        lof_thr, lof_q = multivariate.lof_threshold(scores, 0.98), 0.98
-    if settings.isolation:
-        scores = materialize(multivariate.isolation_scores(
-            df, cols, spec.row_key, settings.ntrees, settings.sample_size, settings.seed))
-        if_thr, if_q = multivariate.isolation_threshold(scores, settings.contamination)
-    top = ranking.top_flags(result.flags, 20).orderBy("detector", "rank").collect()
+    lof_thr, lof_q = result.thresholds.get(multivariate.LOF_LABEL, (None, None))
+    if_thr, if_q = result.thresholds.get(multivariate.IF_LABEL, (None, None))
+    top = ranking.top_flags(result.flags if reported is None else reported, 20).orderBy("detector", "rank").collect()
     prof = profile.numeric_profile(df, cols).orderBy("column").collect()
     meta = None
     if spec.time_col and spec.time_col in df.columns:
@@ -77,8 +74,8 @@ def record(df: DataFrame, spec: DatasetSpec, settings: DetectorSettings, result:
 
 
 def write_record(rec: DataFrame, path: str) -> None:
-    """Write the record as JSON under ``path`` (one folder per dataset)."""
-    rec.write.mode("overwrite").json(path)
+    """Write the record as JSON to the new folder ``path``."""
+    rec.write.json(path)
 
 
 def read_record(spark: SparkSession, path: str) -> DataFrame:

@@ -12,8 +12,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flagstone.schema import FLAG_COLUMNS, flag_output_order
+from flagstone.operators.ranking import dense_positions
+from flagstone.schema import FLAG_COLUMNS, FLAG_SCHEMA, flag_output_order
 
 CSV_OPTIONS = {
     "header": "true",
@@ -25,9 +27,9 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write ``df`` as a headed CSV folder at ``path``, replacing earlier output."""
+    """Write ``df`` as a headed CSV folder at ``path``, which must not exist yet."""
     out = df.repartition(partitions) if partitions else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False) -> DataFrame:
@@ -41,19 +43,36 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_li
     return reader.csv(path)
 
 
-def write_flags(flags: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write a flag table as headed CSV in flags-file order (header alone when empty)."""
-    spark = flags.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = flags.select(*FLAG_COLUMNS).repartitionByRange(n_parts, *flag_output_order()).sortWithinPartitions(
-        *flag_output_order()
+def write_flags(flags: DataFrame, path: str) -> None:
+    """Write a flag table as headed CSV in flags-file order (header alone when empty).
+
+    Adaptive execution merges small neighbouring ranges, so few flags give one
+    file and many give files that follow one another in order.
+    """
+    order = flag_output_order()
+    ordered = flags.select(*FLAG_COLUMNS).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.write.options(**CSV_OPTIONS).csv(path)
+
+
+def read_flags(spark: SparkSession, path: str) -> DataFrame:
+    """A flags file with ``line``, the 1-based position of each data line over all its parts."""
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FLAG_SCHEMA.fields)
+    back = read_csv(spark, path, schema).select(
+        "*",
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"),
     )
-    ordered.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return dense_positions(back, ["_file", "_block", "_at"], "line", keep=FLAG_COLUMNS).select("line", *FLAG_COLUMNS)
 
 
 def write_partitioned_parquet(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Write Parquet partitioned by ``by``, replacing earlier output."""
-    df.write.mode("overwrite").partitionBy(*by).parquet(path)
+    """Write Parquet partitioned by ``by`` to the new folder ``path``.
+
+    Rows meet by partition value first, so that a value gets few files; adaptive
+    execution splits the large ones.
+    """
+    df.hint("rebalance", *by).write.partitionBy(*by).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
