@@ -125,6 +125,7 @@ def inject_quality_errors(df: DataFrame, level: str = "moderate", seed: int = 12
     null_share, dup_share, date_share = QUALITY_LEVELS.get(level, (0.0, 0.0, 0.0))
     if not any((null_share, dup_share, date_share)):
         return df
+    n = df.count()
     keys = materialize(df.select(key).distinct())
     nulls = draw(keys, key, share_size(n, null_share), seed, "quality_country").withColumn("_null", F.lit(True))
     dates = draw(keys, key, share_size(n, date_share), seed, "quality_date").withColumn("_date", F.lit(True))
