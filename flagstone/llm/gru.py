@@ -7,6 +7,9 @@ scoring carries the state through each whole document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 
 HIDDEN, WINDOW = 32, 16
@@ -121,23 +124,37 @@ def window_gradient(w: Weights, ids: np.ndarray, inside: np.ndarray, state: np.n
     return -float(logs.sum()), state, grads
 
 
-def train(w: Weights, texts: list[np.ndarray], start_id: int, memory: Weights, rate: float = 0.05) -> int:
-    """Improve ``w`` in place on a batch of id sequences, window after window; returns the number of tokens."""
-    length = max(map(len, texts))
-    ids, inside = np.full((length + 1, len(texts)), start_id), np.zeros((length, len(texts)), bool)
-    for i, text in enumerate(texts):
-        ids[1 : len(text) + 1, i], inside[: len(text), i] = text, True
-    state = np.zeros((len(texts), HIDDEN), np.float32)
-    for t in range(0, length, WINDOW):
-        part = inside[t : t + WINDOW]
-        _, state, grads = window_gradient(w, ids[t : t + WINDOW + 1], part, state)
+def train(w: Weights, texts: Iterator[np.ndarray], start_id: int, lanes: int, rate: float = 0.05) -> int:
+    """Improve ``w`` in place on all ids of all ``texts``; returns their number.
+
+    Up to ``lanes`` texts are read side by side, window after window.  Each
+    carries its state to its end, then the next text takes its place.
+    """
+    memory = {k: np.full_like(v, 1e-6) for k, v in w.items()}
+    left: list[np.ndarray] = []
+    state, done = np.zeros((0, HIDDEN), np.float32), 0
+    while True:
+        new = [np.append(text.dtype.type(start_id), text) for text in islice(texts, lanes - len(left))]
+        left += new
+        if not left:
+            return done
+        state = np.concatenate([state, np.zeros((len(new), HIDDEN), np.float32)])
+        length = min(WINDOW, max(map(len, left)) - 1)
+        ids, inside = np.full((length + 1, len(left)), start_id), np.zeros((length, len(left)), bool)
+        for i, text in enumerate(left):
+            part = text[: length + 1]
+            ids[: len(part), i], inside[: len(part) - 1, i] = part, True
+        _, state, grads = window_gradient(w, ids, inside, state)
         words = grads.pop("rows")
         for k, g in grads.items():
             at = words if k == "input" else slice(None)
-            g /= max(part.sum(), 1)
+            # A fixed divisor, so that a token counts the same however many texts are left.
+            g /= lanes * WINDOW
             memory[k][at] += g * g
             w[k][at] -= rate * g / np.sqrt(memory[k][at] + 1e-8)
-    return int(inside.sum())
+        done += int(inside.sum())
+        going = [i for i, text in enumerate(left) if len(text) > length + 1]
+        left, state = [left[i][length:] for i in going], state[going]
 
 
 def score(w: Weights, ids: np.ndarray, bounds: np.ndarray, start_id: int) -> np.ndarray:

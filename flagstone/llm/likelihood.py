@@ -18,15 +18,14 @@ from pyspark.sql import functions as F
 
 from flagstone.llm import gru
 from flagstone.llm.texts import LOWER, rolling, span_hash, text_slices, word_spans
-from flagstone.llm.tokens import ragged
 from flagstone.session import materialize
 
 #: Stands for the end of a document among the hashes of words.
 END = np.uint64(0x5EED0FE0D)
 #: Most frequent words whose counts every task holds; counts of all others are joined.
 HELD_WORDS = 200_000
-#: Consecutive tokens of each training document that the network learns from, and documents of a batch.
-TRAIN_TOKENS, BATCH = 64, 128
+#: Documents that a task trains on side by side.
+LANES = 128
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,8 +101,7 @@ def _average(parts: DataFrame) -> DataFrame:
 def train_network(rows: DataFrame, vocabulary: Vocabulary, rounds: int) -> gru.Weights:
     """Train on all partitions at once, average their weights, and repeat from there.
 
-    Every document takes part, with ``TRAIN_TOKENS`` consecutive tokens that
-    begin at a place drawn by its last word, or with all if it has fewer.
+    Every token of every document takes part, in the order of the text.
     """
     weights = gru.initial(vocabulary.head_counts, vocabulary.tail_counts)
     shapes = {k: v.shape for k, v in weights.items()}
@@ -116,24 +114,15 @@ def train_network(rows: DataFrame, vocabulary: Vocabulary, rounds: int) -> gru.W
     for _ in range(rounds):
         packed = np.concatenate([v.ravel() for v in weights.values()])
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = unpack(packed)
-            memory = {k: np.full_like(v, 1e-6) for k, v in own.items()}
-            done, waiting = 0, []
+        def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for batch in batches:
                 for _, _, data, offsets in text_slices(batch.column(1)):
                     hashes, classes, bounds = tokens(data, offsets)
-                    first, last = bounds[:-1], bounds[1:]
-                    draws = hashes[np.maximum(first, last - 2)] % np.maximum(1, last - first - TRAIN_TOKENS + 1).astype(np.uint64)
-                    first = first + draws.astype(np.int64)
-                    sizes = np.minimum(last - first, TRAIN_TOKENS)
-                    taken = ragged(first, sizes)
-                    waiting += np.split(vocabulary.look_up(hashes[taken], classes[taken])[0], np.cumsum(sizes)[:-1])
-                    while len(waiting) >= BATCH:
-                        done += gru.train(own, waiting[:BATCH], start_id, memory)
-                        del waiting[:BATCH]
-            if waiting:
-                done += gru.train(own, waiting, start_id, memory)
+                    yield from np.split(vocabulary.look_up(hashes, classes)[0].astype(np.int16), bounds[1:-1])
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = unpack(packed)
+            done = gru.train(own, texts(batches), start_id, LANES)
             if done:
                 flat = np.concatenate([v.ravel() for v in own.values()]).astype(np.float32)
                 yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([done]), pa.array([flat.tobytes()], pa.binary())], ["part", "tokens", "weights"])

@@ -195,3 +195,11 @@ def test_document_likelihood_beats_word_frequencies_on_held_out_texts(spark, sf0
         assert found[key].base_score == pytest.approx(base)
     held_out = [found[k] for k in texts if k % 7 == 2]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_the_network_learns_from_whole_texts(spark):
+    parts = [" ".join([*word] * 100) for word in ("abcdefgh", "ijklmnop", "qrstuvwx")]
+    docs = spark.createDataFrame([(i, " ".join(parts)) for i in range(64)], "doc_id long, text string").coalesce(1)
+    alone = spark.createDataFrame(list(enumerate(parts)), docs.schema)
+    for row in likelihood.document_likelihood(alone, docs).collect():
+        assert row.score > 0.5 * row.base_score
