@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from flagstone.llm.joins import key_list
+from flagstone.llm.joins import key_list, numbered
 from flagstone.llm.suffix_arrays import common_prefixes, suffix_array
 from flagstone.llm.texts import rolling, span_hash, spans, text_slices
 from flagstone.llm.tokens import binary_array, ragged
@@ -155,20 +156,20 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "te
 
     A byte goes if a string of ``length`` bytes that covers it also starts
     anywhere else in the table, the same document included.  Matches never cross
-    documents.  A null text counts as empty; keys must be unique and not null.
+    documents.  A null text counts as empty; keys may be null or repeat, and rows
+    with one key are documents of their own.
     ``carried`` is a struct of the columns named by ``carry``.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    whole = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.struct(F.lit(None).cast("int").alias("none"), *carry).alias("carried"))
-    stretches = materialize(repeated_spans(rows, length))
+    own = docs.select(F.col(text).alias("text"), F.struct(F.col(key).alias("key"), F.struct(F.lit(None).cast("int").alias("none"), *carry).alias("carried")).alias("rest"))
+    whole = numbered(own, "key")
+    stretches = materialize(repeated_spans(whole.select("key", "text"), length))
     touched = key_list(stretches.select("key"))
     found = stretches.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    kind = docs.schema[key].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, data, offsets in text_slices(batch.column(1)):
-                lists = batch.column(2).slice(lo, hi - lo)
+            for lo, hi, data, offsets in text_slices(batch.column(0)):
+                lists = batch.column(1).slice(lo, hi - lo)
                 owner = np.repeat(np.arange(hi - lo), lists.value_lengths().fill_null(0).to_numpy())
                 first, last = (x.to_numpy() + offsets[owner] for x in lists.flatten().flatten())
                 edges = np.zeros(len(data) + 1, np.int64)
@@ -177,9 +178,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "te
                 gone = np.cumsum(edges[:-1]) > 0
                 kept = np.concatenate([[0], np.cumsum(~gone)])[offsets]
                 runs_of = np.diff(np.searchsorted(spans(gone, offsets)[0], offsets))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.array(np.diff(offsets)), pa.array(np.diff(offsets) - np.diff(kept)), pa.array(runs_of), binary_array(data[~gone], kept), batch.column(3).slice(lo, hi - lo)], ["key", "n_bytes", "n_removed", "n_spans", "kept", "carried"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.diff(offsets)), pa.array(np.diff(offsets) - np.diff(kept)), pa.array(runs_of), binary_array(data[~gone], kept), batch.column(2).slice(lo, hi - lo)], ["n_bytes", "n_removed", "n_spans", "kept", "rest"])
 
-    joined = whole.join(touched, "key", "left_semi").join(found, "key").select("key", "text", "spans", "carried")
-    joined = joined.unionByName(whole.join(touched, "key", "left_anti"), allowMissingColumns=True)
-    out = f"key {kind}, n_bytes long, n_removed long, n_spans long, kept binary, carried {joined.schema['carried'].dataType.simpleString()}"
-    return joined.mapInArrow(cut, out).withColumnRenamed("key", key)
+    joined = whole.join(touched, "key", "left_semi").join(found, "key").select("text", "spans", "rest")
+    joined = joined.unionByName(whole.join(touched, "key", "left_anti").select("text", F.lit(None).cast(joined.schema["spans"].dataType).alias("spans"), "rest"))
+    out = T.StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary").add("rest", joined.schema["rest"].dataType)
+    return joined.mapInArrow(cut, out).select(F.col("rest.key").alias(key), "n_bytes", "n_removed", "n_spans", "kept", "rest.carried")

@@ -174,6 +174,15 @@ def test_repeated_passages_equal_all_windows(docs, texts, monkeypatch, crowd):
         assert row.n_spans == (np.diff(gone.astype(int), prepend=0) == 1).sum()
 
 
+def test_repeated_passages_go_from_rows_without_or_with_equal_keys(spark):
+    rng = random.Random(2)
+    own = ["".join(rng.choice("abcdef ") for _ in range(300)) + end for end in "12345"]
+    rows = [(key, text + own[4]) for key, text in zip((None, 1, 2, 2), own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.n_removed, bytes(r.kept).decode()) for r in passages.remove_repeated_passages(docs).collect()}
+    assert found == {(key, 301, text) for key, text in zip((None, 1, 2, 2), own)}
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = language.identify_languages(docs, docs.where("doc_id % 3 != 0")).join(docs.where("doc_id % 3 = 0"), "doc_id")
