@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagstone.llm import jobs, language, minhash, passages, repetition
+from flagstone.llm.joins import numbered
 from flagstone.session import scratch_path
 from flagstone.sources.tables import read_table
 
@@ -27,9 +28,10 @@ def label_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    found = minhash.near_duplicates(docs)
-    return docs.join(found.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates, also where rows repeat or have no ``doc_id``."""
+    rows = numbered(docs, "row")
+    found = minhash.near_duplicates(rows, key="row")
+    return rows.join(found.where(~F.col("kept")).select("row"), "row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
