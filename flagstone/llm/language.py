@@ -58,6 +58,16 @@ def has_letters(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def lettered(text: Column) -> Column:
+    """Whether each text holds a letter of any script; false for null."""
+
+    def run(column: pa.Array) -> pa.Array:
+        found = [has_letters(data, offsets) for _, _, data, offsets in text_slices(column)]
+        return pa.array(np.concatenate([np.zeros(0, bool), *found]))
+
+    return F.arrow_udf(run, "boolean")(text)
+
+
 @dataclass
 class Separator:
     """One linear machine for each two of ``classes``; positive margins speak for the first."""
@@ -167,7 +177,13 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, sample_per_language
 
 
 def keep_identified(docs: DataFrame, sample_per_language: int = 600, text: str = "text", lang: str = "lang") -> DataFrame:
-    """The documents in one of the languages that ``docs`` is labelled with, their label replaced by the language found."""
+    """The documents whose text has letters, their label replaced by the language found.
+
+    The languages are learned from the labels of ``docs``.  If it has none, there
+    is nothing to tell them apart by, and the label stays null.
+    """
     machines = fit(docs, sample_per_language, text, lang)
+    if machines[0] is None:
+        return docs.where(lettered(F.col(text))).withColumn(lang, F.lit(None).cast("string"))
     found = docs.withColumn(lang, language_of(F.col(text), machines)["lang_pred"])
     return found.where(F.col(lang) != "und")

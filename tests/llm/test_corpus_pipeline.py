@@ -21,3 +21,10 @@ def test_one_of_several_equal_rows_keeps_its_whole_text(spark):
     for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages):
         docs = stage(spark, docs, "")
     assert sorted(map(tuple, docs.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_documents_without_any_language_label_go_on(spark):
+    rows = made_rows([1, 2])
+    docs = spark.createDataFrame([*rows, (3, None, None, None, None), (4, "12 %", None, None, 4), (5, "да", None, None, 2)], SCHEMA)
+    kept = corpus_pipeline.label_languages(spark, docs, "").collect()
+    assert {(r.doc_id, r.lang) for r in kept} == {(1, None), (2, None), (5, None)}
