@@ -111,7 +111,8 @@ def repeated_windows(table: pa.Table, length: int) -> pa.Table:
     # Runs are parted by a byte 0; matches reach over it or into a zero of the text only beyond the windows that count.
     text = np.frombuffer(b"\0".join(column.to_pylist()) + b"\0", np.uint8)
     order = suffix_array(text)
-    shared = common_prefixes(text, order, starts)[order] >= length
+    # A run has fewer windows than a window has bytes, so twice the length reaches to the end of its last.
+    shared = common_prefixes(text, order, starts, 2 * length)[order] >= length
     group = np.cumsum(~shared)
     windows = sizes - length + 1
     weights = np.zeros(len(text), np.int64)

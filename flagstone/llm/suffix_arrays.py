@@ -11,9 +11,6 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Common prefixes are counted up to this length from where they are compared byte by byte.
-LONGEST = 1024
-
 
 def _smaller(text: np.ndarray) -> np.ndarray:
     """Mask of the suffixes that are smaller than the one to their right; the last is larger than nothing."""
@@ -117,14 +114,15 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return _induce(text, smaller, leftmost[_rank_names(names)])
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def common_prefixes(text: np.ndarray, order: np.ndarray, starts: np.ndarray, longest: int | None = None) -> np.ndarray:
     """For each suffix, by position, the length it shares with the one before it in ``order``.
 
     Where the bytes to the left of both are equal, the length is one less than
     that of the position to the left; only the others are compared, at most
-    ``LONGEST`` bytes far, and so is every position in ``starts``.
+    ``longest`` bytes far if given, and so is every position in ``starts``.
     """
     n = len(text)
+    longest = n if longest is None else longest
     before = np.full(n, -1, np.int64)
     before[order[1:]] = order[:-1]
     fresh = np.ones(n, bool)
@@ -133,11 +131,11 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, starts: np.ndarray) ->
     fresh[starts] = True
     at = np.flatnonzero(fresh)
     lengths = np.zeros(len(at), np.int64)
-    padded = np.concatenate([text, np.zeros(LONGEST + 8, np.uint8)])
+    padded = np.concatenate([text, np.zeros(longest + 8, np.uint8)])
     words = np.lib.stride_tricks.sliding_window_view(padded, 8)
-    words = np.ascontiguousarray(words[: n + LONGEST]).view(np.uint64).ravel()
+    words = np.ascontiguousarray(words[: n + longest]).view(np.uint64).ravel()
     open_ = np.flatnonzero(before[at] >= 0)
-    while len(open_) and lengths[open_[0]] < LONGEST:
+    while len(open_) and lengths[open_[0]] < longest:
         i, j = at[open_] + lengths[open_], before[at[open_]] + lengths[open_]
         differ = words[i] ^ words[j]
         low = differ & (~differ + np.uint64(1))

@@ -183,6 +183,14 @@ def test_repeated_passages_go_from_rows_without_or_with_equal_keys(spark):
     assert found == {(key, 301, text) for key, text in zip((None, 1, 2, 2), own)}
 
 
+@pytest.mark.parametrize("length", [700, 1500])
+def test_long_repeated_passages_are_found(spark, length):
+    rng = random.Random(3)
+    shared = "".join(rng.choice("abcdef ") for _ in range(2 * length))
+    docs = spark.createDataFrame([(1, "x" + shared), (2, "y" + shared)], "doc_id long, text string")
+    assert [bytes(r.kept) for r in passages.remove_repeated_passages(docs, length).orderBy("doc_id").collect()] == [b"x", b"y"]
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = language.identify_languages(docs, docs.where("doc_id % 3 != 0")).join(docs.where("doc_id % 3 = 0"), "doc_id")
