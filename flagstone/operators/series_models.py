@@ -252,7 +252,7 @@ def _decayed(pi: np.ndarray, delta: float) -> np.ndarray:
     return out
 
 
-def intervention_events(y: np.ndarray, delta: float = 0.7, max_iter: int | None = None) -> list[tuple[int, str]]:
+def intervention_events(y: np.ndarray, delta: float = 0.7) -> list[tuple[int, str]]:
     """(index, type) of AO, LS and TC events found by locate-and-remove on ARIMA residuals."""
     n = len(y)
     model = fit_arima(y)
@@ -274,7 +274,7 @@ def intervention_events(y: np.ndarray, delta: float = 0.7, max_iter: int | None
         "TC": _decayed(pi, delta),
     }
     found: dict[int, str] = {}
-    for _ in range(max_iter or max(1, n // 10)):
+    while True:
         best = (0.0, -1, "", 0.0)
         for kind, shape in shapes.items():
             for t in range(off, n):

@@ -126,3 +126,11 @@ def test_seasonal_flags_by_page_equal_one_run_per_page(spark):
         expect += [(page, *r) for r in one.select(*cols).collect()]
     assert got == sorted(expect)
     assert {r[0] for r in got} == {"/pricing", "/blog/a?x=1"}
+
+
+def test_every_intervention_of_a_series_is_found():
+    rng = np.random.default_rng(6)
+    y = rng.normal(100, 1, 200)
+    planted = np.arange(33, 200, 6)
+    y[planted] += rng.choice([-60, 60], len(planted))
+    assert {t for t, _ in intervention_events(y)} >= set(planted.tolist())
