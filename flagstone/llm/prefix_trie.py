@@ -171,13 +171,12 @@ def _subtree_sums(nodes: DataFrame, depth: int, columns: list[str]) -> DataFrame
     """
     state = nodes.select("node", F.col("parent").alias("up"), "depth", *columns)
     for step in range(depth.bit_length()):
-        reaching = F.col("depth") >= 1 << step
-        gains = state.where(reaching).groupBy(F.col("up").alias("node")).agg(*[F.sum(c).alias(f"more_{c}") for c in columns])
-        above = state.where(reaching).select(F.col("node").alias("up"), F.col("up").alias("next"))
-        state = state.join(gains, "node", "left").select("node", "up", "depth", *[(F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c) for c in columns])
-        far = F.col("depth") >= 2 << step
-        moved = state.where(far).join(above, "up").select("node", F.col("next").alias("up"), "depth", *columns)
-        state = materialize(moved.unionByName(state.where(~far).withColumn("up", F.lit(None).cast("binary"))))
+        gains = state.where(F.col("depth") >= 1 << step).groupBy(F.col("up").alias("node")).agg(*[F.sum(c).alias(f"more_{c}") for c in columns])
+        above = state.select(F.col("node").alias("up"), F.col("up").alias("next"))
+        # Nodes that have reached the root meet themselves, as they would all share one key otherwise.
+        via = F.when(F.col("depth") >= 2 << step, F.col("up")).otherwise(F.col("node")).alias("up")
+        sums = [(F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c) for c in columns]
+        state = materialize(state.join(gains, "node", "left").select("node", via, "depth", *sums).join(above, "up").select("node", F.col("next").alias("up"), "depth", *columns))
     return state.select("node", *columns)
 
 
