@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagstone.llm import covertree, language, likelihood, minhash, packing, passages, repetition, segment_bpe, sharding, token_files
+from flagstone.llm import centroids, covertree, inner_products, language, likelihood, minhash, packing, passages, repetition, segment_bpe, sharding, token_files
 from flagstone.llm.tokens import read_model
 from flagstone.session import scratch_path
 from flagstone.sources.tables import read_table
@@ -83,3 +83,13 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     found = likelihood.document_likelihood(docs, docs.where(~held_out))
     return found.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 7 == 2).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_by_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For one embedding in fifty, the five others with the highest integer inner products."""
+    return inner_products.top_inner_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all embeddings of 64 components around 16 centroids."""
+    return centroids.centroid_clusters(read_table(spark, data_dir, "embeddings"))
