@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,10 +48,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """Reliably checkpoint ``df`` (eager) so later actions reuse one result.
 
     The frame is persisted first, so writing the checkpoint reads the
-    computed partitions instead of computing them a second time.
+    computed partitions instead of computing them a second time.  They lie
+    on disk, as executors need their memory for the work itself.
     """
     checkpoint_dir(df.sparkSession)
-    cached = df.persist()
+    cached = df.persist(StorageLevel.DISK_ONLY)
     try:
         return cached.checkpoint(eager=True)
     finally:
