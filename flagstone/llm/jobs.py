@@ -39,13 +39,13 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens."""
-    return packed_pieces(read_table(spark, data_dir, "documents"))
+    return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """The pieces of the packed documents, with a checksum in place of their ids."""
+    """The pieces of the packed documents: ``ids`` holds a piece's token ids as little-endian unsigned 32-bit integers."""
     packed = packing.pack_documents(docs, _tokenizer("byte_bpe_50k.json"), end_id=1)
-    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

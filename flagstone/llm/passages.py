@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flagstone.llm.components import release_unused
 from flagstone.llm.joins import key_list, numbered
 from flagstone.llm.suffix_arrays import common_prefixes, suffix_array
 from flagstone.llm.texts import rolling, span_hash, spans, text_slices
@@ -132,6 +133,7 @@ def _repeating(found: DataFrame, anchors: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """``key``, ``first`` and ``last``: stretches of windows of ``docs`` (key, text) that start anywhere else, too."""
     places = materialize(_repeating(_run_table(docs, length, False), _run_table(docs, length, True)))
+    release_unused(docs.sparkSession)
     kinds = materialize(places.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "n")).alias("at")))
     crowded = materialize(kinds.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor"))
     if not crowded.isEmpty():
@@ -149,6 +151,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
     stretches = materialize(texts.groupBy(shard).applyInArrow(run, "anchor long, content long, first long, last long"))
+    del kinds, texts
+    release_unused(docs.sparkSession)
     return places.join(stretches, ["anchor", "content"]).select("key", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
 
 
@@ -164,6 +168,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "te
     own = docs.select(F.col(text).alias("text"), F.struct(F.col(key).alias("key"), F.struct(F.lit(None).cast("int").alias("none"), *carry).alias("carried")).alias("rest"))
     whole = numbered(own, "key")
     stretches = materialize(repeated_spans(whole.select("key", "text"), length))
+    release_unused(docs.sparkSession)
     touched = key_list(stretches.select("key"))
     found = stretches.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 

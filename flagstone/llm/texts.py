@@ -45,6 +45,8 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + most, "right")) - 1)
         yield first, last, whole[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
         first = last
+    # Arrow keeps the memory of earlier batches; workers are reused, so other steps would run short of it.
+    pa.default_memory_pool().release_unused()
 
 
 def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flagstone.llm.texts import SPACE, rolling, span_hash, text_slices, word_spans
 
-#: Distinct pieces and ids that a worker remembers; it starts anew beyond either.
+#: Distinct pieces and ids that a task remembers; it starts anew beyond either.
 CACHE_PIECES, CACHE_IDS = 3_000_000, 16_000_000
 
 #: Takes strings, returns all their ids in a row and the number of ids of each.
@@ -72,9 +72,10 @@ class PieceEncoder:
 
     def __init__(self, encode: EncodeStrings):
         self.encode_strings = encode
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the ids of all pieces."""
         self.keys = np.zeros(0, np.uint64)
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.blocks, self.size = np.zeros(1 << 16, np.uint32), 0
@@ -93,7 +94,7 @@ class PieceEncoder:
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and the bounds of each text's ids."""
         if len(self.keys) > CACHE_PIECES or self.size > CACHE_IDS:
-            self._forget()
+            self.forget()
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         bounds, first = pieces(data, offsets)
@@ -203,6 +204,7 @@ def encode_texts(docs: DataFrame, encoder: Callable[[str], PieceEncoder], model:
                 if end_id is not None:
                     ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.array(np.diff(bounds)), binary_array(ids, bounds)], ["key", "n_tokens", "ids"])
+        coder.forget()
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return rows.mapInArrow(run, f"key {kind}, n_tokens long, ids binary").withColumnRenamed("key", key)

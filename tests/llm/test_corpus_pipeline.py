@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
+from collections import defaultdict
+
+import numpy as np
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 
@@ -28,3 +34,27 @@ def test_documents_without_any_language_label_go_on(spark):
     docs = spark.createDataFrame([*rows, (3, None, None, None, None), (4, "12 %", None, None, 4), (5, "да", None, None, 2)], SCHEMA)
     kept = corpus_pipeline.label_languages(spark, docs, "").collect()
     assert {(r.doc_id, r.lang) for r in kept} == {(1, None), (2, None), (5, None)}
+
+
+def test_texts_that_are_cut_keep_their_own_replacement_characters(spark):
+    shared, own = "é" * 150, "\x1aa�\x1ab\x1a "
+    docs = spark.createDataFrame([(1, own + "x" + shared, None, None, 0), (2, "yz" + shared, None, None, 0)], SCHEMA)
+    found = {row.doc_id: row.text for row in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert found == {1: own + "x", 2: "yz"}
+    # Made up: 0xC3 begins both letters, so 201 equal bytes leave only their second bytes.
+    docs = spark.createDataFrame([(1, own + "é" + "a" * 200, None, None, 0), (2, "a" * 200 + "é", None, None, 0), (3, "a" * 200 + "è", None, None, 0)], SCHEMA)
+    found = {row.doc_id: row.text for row in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert found == {1: own + "é", 2: "", 3: ""}
+
+
+def test_whole_pipeline_returns_the_tokens_of_clean_documents(spark, tmp_path):
+    rows = made_rows(list(range(6)))
+    texts = [*rows, (6, "short", None, None, 5), (7, "word " * 400, None, None, 2000), (8, rows[0][1] + " end", None, None, 1)]
+    docs = spark.createDataFrame(texts, SCHEMA).withColumn("row", F.lit("x"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = defaultdict(list)
+    for piece in corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect():
+        found[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert {key: tokenizer.decode(ids[:-1], skip_special_tokens=False) for key, ids in found.items()} == {row[0]: row[1] for row in rows}
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").columns == docs.columns
