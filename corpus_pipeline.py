@@ -3,12 +3,12 @@
 ``STAGES`` lists the steps in order.  Each takes the session, the documents its
 predecessor kept and the data folder, and returns the documents that go on, with
 their columns ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``; the last
-returns the pieces of the packed sequences.
+returns the pieces of the packed sequences with their token ids.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagstone.llm import jobs, language, minhash, passages, repetition
@@ -29,9 +29,21 @@ def label_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates, also where rows repeat or have no ``doc_id``."""
-    rows = numbered(docs, "row")
-    found = minhash.near_duplicates(rows, key="row")
-    return rows.join(found.where(~F.col("kept")).select("row"), "row", "left_anti").select(docs.columns)
+    row = "row" + "_" * max(map(len, docs.columns))
+    rows = numbered(docs, row)
+    found = minhash.near_duplicates(rows, key=row)
+    return rows.join(found.where(~F.col("kept")).select(row), row, "left_anti").select(docs.columns)
+
+
+def _without_broken_characters(text: Column) -> Column:
+    """``text`` without bytes that are no UTF-8; replacement characters of its own stay, hidden for the while as escapes."""
+    escapes = {"\x1a": "\x1aa", "�": "\x1ab"}
+    for plain, escape in escapes.items():
+        text = F.replace(text, F.lit(plain), F.lit(escape))
+    text = F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit(""))
+    for plain, escape in reversed(escapes.items()):
+        text = F.replace(text, F.lit(escape), F.lit(plain))
+    return text
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +51,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
     found = passages.remove_repeated_passages(docs, carry=others)
     text = F.col("kept").cast("string")
-    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.make_valid_utf8(text), "�", "")).otherwise(text)
+    text = F.when(F.col("n_removed") > 0, _without_broken_characters(text)).otherwise(text)
     found = found.select("doc_id", text.alias("text"), "carried.*").withColumn("n_chars", F.length("text").cast("long"))
     return found.select(docs.columns)
 
