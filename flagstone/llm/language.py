@@ -93,17 +93,23 @@ class Separator:
 
 def _machine(features: np.ndarray, signs: np.ndarray, rounds: int = 300, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear machine with squared hinge loss, by accelerated gradient descent."""
-    spread = features.std(0) + 1e-5
-    scaled = np.hstack([(features - features.mean(0)) / spread, np.ones((len(features), 1))]) / np.sqrt(features.shape[1])
+    mean, root = features.mean(0, dtype=np.float64), np.sqrt(features.shape[1])
+    # One array is filled and changed in place, as the driver has little memory to spare.
+    scaled = np.ones((len(features), features.shape[1] + 1))
+    inner = scaled[:, :-1]
+    np.subtract(features, mean, out=inner)
+    spread = np.sqrt(np.einsum("ij,ij->j", inner, inner) / len(features)) + 1e-5
+    inner /= spread
+    scaled /= root
     share = np.where(signs > 0, 0.5 / max((signs > 0).sum(), 1), 0.5 / max((signs < 0).sum(), 1))
-    step = 1 / (2 * (share[:, None] * scaled**2).sum() + penalty)
+    step = 1 / (2 * (share * np.einsum("ij,ij->i", scaled, scaled)).sum() + penalty)
     now = ahead = np.zeros(scaled.shape[1])
     for t in range(rounds):
         gap = np.maximum(0, 1 - signs * (scaled @ ahead))
         new = ahead - step * (penalty * ahead - 2 * scaled.T @ (share * signs * gap))
         now, ahead = new, new + t / (t + 3) * (new - now)
-    weights = now[:-1] / spread / np.sqrt(features.shape[1])
-    return weights, now[-1] / np.sqrt(features.shape[1]) - weights @ features.mean(0)
+    weights = now[:-1] / spread / root
+    return weights, now[-1] / root - weights @ mean
 
 
 def _separator(features: np.ndarray, labels: np.ndarray) -> Separator:
@@ -112,7 +118,7 @@ def _separator(features: np.ndarray, labels: np.ndarray) -> Separator:
     fitted = []
     for i, j in pairs:
         rows = np.isin(labels, [classes[i], classes[j]])
-        fitted.append(_machine(features[rows].astype(np.float64), np.where(labels[rows] == classes[i], 1.0, -1.0)))
+        fitted.append(_machine(features[rows], np.where(labels[rows] == classes[i], 1.0, -1.0)))
     weights = np.array([w for w, _ in fitted]).reshape(-1, FEATURES).T
     return Separator(classes, pairs, weights.astype(np.float32), np.array([b for _, b in fitted]))
 
@@ -140,6 +146,7 @@ def fit(labelled: DataFrame, sample_per_language: int, text: str, lang: str) ->
     sample = rows.where(wanted).mapInArrow(measure, "lang string, features binary").toArrow()
     features = np.frombuffer(b"".join(sample.column("features").to_pylist()), np.float32).reshape(-1, FEATURES)
     labels = np.array(sample.column("lang").to_pylist())
+    del sample
     if not len(labels):
         return None, {}
     families = np.array([FAMILIES.get(x, x) for x in labels.tolist()])
