@@ -12,11 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagstone.operators import controls, univariate
+from flagstone.operators import controls, rules, univariate
 from flagstone.plans.detect import Controls, DetectorSettings, run_detection
 from flagstone.plans.detection_jobs import ACCOUNTS, account_univariate_result
 from flagstone.session import scratch_path
-from flagstone.sources import contracts, diagnostics, files
+from flagstone.sources import contracts, diagnostics, files, strict_load
 from flagstone.sources.tables import read_table
 
 METRICS_TYPES = {
@@ -80,3 +80,18 @@ def marketing_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def marketing_fk_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, null keys and orphan keys of the marketing foreign keys."""
     return contracts.foreign_key_report(_loader(spark, data_dir), contracts.MARKETING_RELATIONS)
+
+
+def marketing_strict_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the marketing tables row by row, set bad rows aside, and report on every table; warns unless all rows were loaded."""
+    report = strict_load.strict_load(spark, _loader(spark, data_dir), strict_load.marketing_rules(), out_dir or scratch_path(spark, "strict-load"))
+    strict_load.load_passed(report)
+    return report
+
+
+def rule_feedback_check(spark: SparkSession, data_dir: str, out_dir: str | None = None, since: str = "2024-01-01") -> DataFrame:
+    """The rules that accounts signed up from ``since`` on break, learned from the earlier ones: one row per account row and rule."""
+    metrics = read_table(spark, data_dir, "account_metrics")
+    earlier = F.coalesce(F.col("signup_date") < F.lit(since).cast("date"), F.lit(False))
+    broken = rules.hold_against_rules(metrics.where(earlier), metrics.where(~earlier), out_dir or scratch_path(spark, "rule-feedback"), keys=["row_id"])
+    return broken.select("row_id", F.inline("broken"))
