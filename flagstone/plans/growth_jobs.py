@@ -90,7 +90,6 @@ def account_facts_build(spark: SparkSession, data_dir: str, as_of: str = "2024-1
     return out.select("customer_id", "plan_type", "last_active", "visits_30d", "minutes_30d", "active_days_30d", F.col("nps_score").cast("int"), "won_amount")
 
 
-@F.pandas_udf("double")
 def two_sided_p(z: pd.Series) -> pd.Series:
     """Probability of a standard normal value at least as far from 0."""
     return z.map(lambda x: math.erfc(abs(x) / math.sqrt(2)), na_action="ignore")
@@ -117,7 +116,7 @@ def conversion_lift(signups: DataFrame) -> DataFrame:
     margin = 1.96 * F.sqrt(variance("rate_trial", "n_trial") + variance("rate_control", "n_control"))
     z = F.try_divide("diff", F.sqrt(variance("rate", "n_trial") + variance("rate", "n_control")))
     return out.select("scope", "n_trial", "n_control", "rate_trial", "rate_control", "diff", F.try_divide("diff", "rate_control").alias("lift"),
-                      (F.col("diff") - margin).alias("ci_low"), (F.col("diff") + margin).alias("ci_high"), two_sided_p(z).alias("p_value"))
+                      (F.col("diff") - margin).alias("ci_low"), (F.col("diff") + margin).alias("ci_high"), F.pandas_udf(two_sided_p, "double")(z).alias("p_value"))
 
 
 def trial_conversion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
