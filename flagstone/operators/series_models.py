@@ -9,16 +9,9 @@ Each series is then fitted by a small NumPy kernel inside
 * seasonal-trend decomposition with loess (Cleveland et al. 1990) at period
   7, or piecewise medians for the trend (``twitter`` method); the normal
   band is ``Q1 - f IQR .. Q3 + f IQR`` of the remainder with ``f = 0.15 /
-  alpha`` and at most 20% of points marked;
-* an automatically chosen ARIMA(p, d, q) (d by a KPSS test, p and q up to 2
-  by AICc, coefficients by Hannan-Rissanen least squares) whose standardized
-  residuals are flagged at 3 standard deviations;
-* intervention detection (Chen and Liu 1993): additive outliers, level
-  shifts and temporary changes (decay 0.7) located and removed one at a time
-  on the ARIMA residuals while the largest statistic exceeds the critical
-  value.
-
-These are re-derivations from the papers; numbers are not claimed to match
+  alpha``.
+
+The kernel is a re-derivation from the paper; numbers are not claimed to match
 any other implementation digit for digit.
 """
 
@@ -34,8 +27,6 @@ from pyspark.sql import functions as F
 
 from flagstone.operators.timeseries import attach_rows, daily_mean, day_rows
 
-INTERVENTION_LABEL = "timeseries.tsoutliers"
-ARIMA_LABEL = "timeseries.fable.ARIMA_resid"
 PERIOD = 7
 
 
@@ -163,143 +154,6 @@ def decompose(y: np.ndarray, method: str = "stl", alpha: float = 0.05) -> pd.Dat
     )
 
 
-def _kpss(y: np.ndarray) -> float:
-    n = len(y)
-    e = y - y.mean()
-    s = np.cumsum(e)
-    lags = int(math.floor(4 * (n / 100.0) ** 0.25))
-    lr = (e @ e) / n
-    for lag in range(1, lags + 1):
-        w = 1 - lag / (lags + 1)
-        lr += 2 * w * (e[lag:] @ e[:-lag]) / n
-    return float((s @ s) / (n * n * max(lr, 1e-12)))
-
-
-def _lagmat(x: np.ndarray, lags: int, start: int) -> np.ndarray:
-    return np.column_stack([x[start - j : len(x) - j] for j in range(1, lags + 1)]) if lags else np.empty((len(x) - start, 0))
-
-
-def _outside_unit_circle(poly: np.ndarray) -> bool:
-    """True when every root of 1 + c1 z + c2 z^2 ... lies outside the unit circle."""
-    if len(poly) <= 1 or not np.any(poly[1:]):
-        return True
-    roots = np.roots(poly[::-1])
-    return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
-
-
-def fit_arima(y: np.ndarray) -> dict:
-    """Automatic ARIMA by KPSS differencing and AICc over p, q <= 2 (Hannan-Rissanen)."""
-    d = 1 if len(y) > 20 and _kpss(y) > 0.463 else 0
-    x = np.diff(y) if d else y.copy()
-    n = len(x)
-    m = int(min(max(3, round(math.log(n) ** 2)), n // 4))
-    start = m
-    X = np.column_stack([np.ones(n - start), _lagmat(x, m, start)])
-    coef, *_ = np.linalg.lstsq(X, x[start:], rcond=None)
-    e0 = np.zeros(n)
-    e0[start:] = x[start:] - X @ coef
-    best = None
-    for p in range(3):
-        for q in range(3):
-            s0 = start + max(p, q)
-            if n - s0 < 8:
-                continue
-            cols = [np.ones(n - s0)]
-            if p:
-                cols.append(_lagmat(x, p, s0))
-            if q:
-                cols.append(_lagmat(e0, q, s0))
-            Z = np.column_stack(cols)
-            b, *_ = np.linalg.lstsq(Z, x[s0:], rcond=None)
-            if not (_outside_unit_circle(np.r_[1.0, -b[1 : 1 + p]]) and _outside_unit_circle(np.r_[1.0, b[1 + p :]])):
-                continue
-            r = x[s0:] - Z @ b
-            k = p + q + 2
-            nn = len(r)
-            sig2 = max((r @ r) / nn, 1e-300)
-            aicc = nn * math.log(sig2) + 2 * k + (2 * k * (k + 1)) / max(nn - k - 1, 1)
-            if best is None or aicc < best["aicc"]:
-                best = {"p": p, "q": q, "d": d, "coef": b, "aicc": aicc, "offset": s0 + d, "resid": r}
-    if best is None:
-        r = x - x.mean()
-        best = {"p": 0, "q": 0, "d": d, "coef": np.array([x.mean()]), "aicc": 0.0, "offset": d, "resid": r}
-    return best
-
-
-def _pi_weights(model: dict, n: int) -> np.ndarray:
-    """Coefficients of pi(B) = phi(B) (1 - B)^d / theta(B), truncated at n terms."""
-    p, q, d = model["p"], model["q"], model["d"]
-    b = model["coef"]
-    phi = np.r_[1.0, -b[1 : 1 + p]] if p else np.array([1.0])
-    theta = np.r_[1.0, b[1 + p : 1 + p + q]] if q else np.array([1.0])
-    num = np.convolve(phi, [1.0, -1.0]) if d else phi
-    out = np.zeros(n)
-    for j in range(n):
-        acc = num[j] if j < len(num) else 0.0
-        for i in range(1, min(j, len(theta) - 1) + 1):
-            acc -= theta[i] * out[j - i]
-        out[j] = acc
-    return out
-
-
-def _decayed(pi: np.ndarray, delta: float) -> np.ndarray:
-    """pi(B) applied to a temporary change: out[j] = delta * out[j-1] + pi[j]."""
-    out = np.empty(len(pi))
-    acc = 0.0
-    for j, v in enumerate(pi):
-        acc = delta * acc + v
-        out[j] = acc
-    return out
-
-
-def intervention_events(y: np.ndarray, delta: float = 0.7) -> list[tuple[int, str]]:
-    """(index, type) of AO, LS and TC events found by locate-and-remove on ARIMA residuals."""
-    n = len(y)
-    model = fit_arima(y)
-    off = model["offset"]
-    e = np.zeros(n)
-    e[off:] = model["resid"]
-    valid = np.zeros(n, dtype=bool)
-    valid[off:] = True
-    sigma = 1.4826 * np.median(np.abs(e[valid] - np.median(e[valid])))
-    if not np.isfinite(sigma) or sigma <= 0:
-        sigma = e[valid].std() if valid.sum() > 1 else 0.0
-    if sigma <= 0:
-        return []
-    cval = 3.0 if n <= 50 else (4.0 if n >= 450 else 3.0 + 0.0025 * (n - 50))
-    pi = _pi_weights(model, n)
-    shapes = {
-        "AO": pi,
-        "LS": np.cumsum(pi),
-        "TC": _decayed(pi, delta),
-    }
-    found: dict[int, str] = {}
-    while True:
-        best = (0.0, -1, "", 0.0)
-        for kind, shape in shapes.items():
-            for t in range(off, n):
-                if t in found:
-                    continue
-                x = shape[: n - t] * valid[t:]
-                den = x @ x
-                if den <= 0:
-                    continue
-                omega = (e[t:] @ x) / den
-                lam = omega * math.sqrt(den) / sigma
-                if abs(lam) > abs(best[0]):
-                    best = (lam, t, kind, omega)
-        lam, t, kind, omega = best
-        if t < 0 or abs(lam) <= cval:
-            break
-        found[t] = kind
-        e[t:] -= omega * shapes[kind][: n - t] * valid[t:]
-    return sorted(found.items())
-
-
-# ---------------------------------------------------------------------------
-# Spark wiring
-
-
 def _series(df: DataFrame, time_col: str, value_cols: Sequence[str], by: Sequence[str]) -> DataFrame:
     return daily_mean(df, time_col, value_cols, by).select(*by, "columns", "day", "y")
 
@@ -357,107 +211,3 @@ def seasonal_flags(
     if row_key is None:
         return day_flags
     return attach_rows(day_flags, day_rows(df, time_col, row_key, by), by)
-
-
-def arima_flags(
-    df: DataFrame,
-    time_col: str,
-    value_cols: Sequence[str],
-    row_key: str = "row_id",
-    by: Sequence[str] = (),
-    threshold: float = 3.0,
-    high: float = 4.0,
-    min_points: int = 10,
-) -> DataFrame:
-    """Days at least ``threshold`` residual standard deviations from an automatic ARIMA fit."""
-    keys = [*by, "columns"]
-    series = _series(df, time_col, value_cols, by)
-    key_types = dict(series.dtypes)
-    schema = ", ".join(f"`{k}` {key_types[k]}" for k in keys) + ", day date, z double"
-
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("day")
-        cols = [*keys, "day", "z"]
-        if len(pdf) < min_points:
-            return pd.DataFrame(columns=cols)
-        y = pdf["y"].to_numpy(float)
-        model = fit_arima(y)
-        r = model["resid"]
-        sd = r.std(ddof=1) if len(r) > 1 else 0.0
-        if not np.isfinite(sd) or sd <= 0:
-            return pd.DataFrame(columns=cols)
-        z = np.abs(r / sd)
-        days = pdf["day"].to_numpy()[model["offset"] :]
-        out = pd.DataFrame({"day": days, "z": z})
-        out = out[out["z"] >= threshold]
-        for k in keys:
-            out.insert(0, k, pdf[k].iloc[0])
-        return out[cols]
-
-    z = F.col("z")
-    day_flags = series.groupBy(*keys).applyInPandas(kernel, schema).select(
-        *by, "columns", "day",
-        F.lit(ARIMA_LABEL).alias("detector"),
-        (F.rint(z * 1000.0) / 1000.0).alias("score"),
-        F.when(z >= high, "high").otherwise("medium").alias("severity"),
-        F.lit(f"std resid >= {threshold:g}").alias("notes"),
-    )
-    if row_key is None:
-        return day_flags
-    return attach_rows(day_flags, day_rows(df, time_col, row_key, by), by)
-
-
-def intervention_flags(
-    df: DataFrame,
-    time_col: str,
-    value_cols: Sequence[str],
-    row_key: str = "row_id",
-    by: Sequence[str] = (),
-    min_days: int = 10,
-) -> DataFrame:
-    """Days showing additive outliers, level shifts or temporary changes in the daily mean."""
-    keys = [*by, "columns"]
-    series = _series(df, time_col, value_cols, by)
-    key_types = dict(series.dtypes)
-    schema = ", ".join(f"`{k}` {key_types[k]}" for k in keys) + ", day date, kind string, types string"
-
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("day")
-        cols = [*keys, "day", "kind", "types"]
-        if len(pdf) < min_days:
-            return pd.DataFrame(columns=cols)
-        events = intervention_events(pdf["y"].to_numpy(float))
-        if not events:
-            return pd.DataFrame(columns=cols)
-        types = ",".join(sorted({k for _, k in events}))
-        days = pdf["day"].to_numpy()
-        out = pd.DataFrame({"day": [days[i] for i, _ in events], "kind": [k for _, k in events], "types": types})
-        for k in keys:
-            out.insert(0, k, pdf[k].iloc[0])
-        return out[cols]
-
-    day_flags = series.groupBy(*keys).applyInPandas(kernel, schema).select(
-        *by, "columns", "day",
-        F.lit(INTERVENTION_LABEL).alias("detector"),
-        F.lit(None).cast("double").alias("score"),
-        F.lit("medium").alias("severity"),
-        F.concat(F.lit("types="), F.col("types")).alias("notes"),
-    )
-    if row_key is None:
-        return day_flags
-    return attach_rows(day_flags, day_rows(df, time_col, row_key, by), by)
-
-
-__all__ = [
-    "ARIMA_LABEL",
-    "INTERVENTION_LABEL",
-    "arima_flags",
-    "decompose",
-    "fit_arima",
-    "intervention_events",
-    "intervention_flags",
-    "seasonal_decompose",
-    "seasonal_flags",
-    "seasonal_label",
-    "stl",
-]

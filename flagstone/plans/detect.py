@@ -52,8 +52,6 @@ class DetectorSettings:
     seasonal: bool = False
     seasonal_method: str = "stl"
     seasonal_alpha: float = 0.05
-    intervention: bool = False
-    arima: bool = False
 
 
 @dataclass(frozen=True)
@@ -154,17 +152,11 @@ def detector_plan(
                      lambda: multivariate.lof_flags(df, cols, spec.row_key, settings.lof_min_pts,
                                                     thresholds=thresholds)))
     if spec.time_col and spec.time_col in df.columns:
-        if settings.intervention:
-            plan.append((series_models.INTERVENTION_LABEL, n_rows,
-                         lambda: series_models.intervention_flags(df, spec.time_col, cols, spec.row_key)))
         if settings.seasonal:
             plan.append((series_models.seasonal_label(settings.seasonal_method), n_rows,
                          lambda: series_models.seasonal_flags(
                              df, spec.time_col, cols, spec.row_key,
                              settings.seasonal_method, settings.seasonal_alpha)))
-        if settings.arima:
-            plan.append((series_models.ARIMA_LABEL, n_rows,
-                         lambda: series_models.arima_flags(df, spec.time_col, cols, spec.row_key)))
     return plan
 
 

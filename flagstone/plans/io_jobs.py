@@ -2,7 +2,8 @@
 Parquet, the diagnostics record, and table-contract checks.
 
 Outputs go under a fresh folder inside the session's shared checkpoint folder
-unless an ``out_dir`` is given.
+unless an ``out_dir`` is given.  A table that is written there again gets a new
+version, which takes the place of the earlier one.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from flagstone.plans.detection_jobs import ACCOUNTS, account_univariate_result
 from flagstone.session import scratch_path
 from flagstone.sources import contracts, diagnostics, files, strict_load
 from flagstone.sources.tables import read_table
+from flagstone.sources.versions import current_version, next_version
 
 METRICS_TYPES = {
     "row_id": "bigint", "customer_id": "string", "monthly_spend": "double", "visits_30d": "int",
@@ -29,8 +31,8 @@ def metrics_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | No
     """account_metrics written as a headed CSV folder and read back with inferred types."""
     am = read_table(spark, data_dir, "account_metrics")
     path = os.path.join(out_dir or scratch_path(spark, "csv"), "account_metrics")
-    files.write_csv(am, path)
-    back = files.read_csv(spark, path)
+    files.write_csv(am, next_version(spark, path))
+    back = files.read_csv(spark, current_version(spark, path))
     return back.select(*[F.col(c).cast(t).alias(c) for c, t in METRICS_TYPES.items()])
 
 
@@ -46,8 +48,8 @@ def usage_parquet_by_month(spark: SparkSession, data_dir: str, out_dir: str | No
     """usage_daily written as Parquet partitioned by month and read back."""
     usage = read_table(spark, data_dir, "usage_daily").withColumn("month", F.trunc("date", "month"))
     path = os.path.join(out_dir or scratch_path(spark, "usage"), "usage_daily")
-    files.write_partitioned_parquet(usage, path, ["month"])
-    back = files.read_parquet(spark, path)
+    files.write_partitioned_parquet(usage, next_version(spark, path), ["month"])
+    back = files.read_parquet(spark, current_version(spark, path))
     return back.select("customer_id", "date", "active_minutes", "sessions", "feature_flag", "ingested_at",
                        F.col("month").cast("date"))
 

@@ -56,12 +56,6 @@ def isolation_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(thr, q, scores.count())], "threshold double, quantile double, n_points long")
 
 
-def traffic_intervention_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AO, LS and TC events in the traffic daily means, on their representative rows."""
-    wt = read_table(spark, data_dir, "web_traffic")
-    return series_models.intervention_flags(wt, "visit_date", TRAFFIC.numeric_cols, "row_id")
-
-
 def traffic_seasonal_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic days whose STL remainder leaves the normal band (alpha 0.05)."""
     wt = read_table(spark, data_dir, "web_traffic")
@@ -74,12 +68,6 @@ def traffic_seasonal_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_models.seasonal_decompose(wt, "visit_date", TRAFFIC.numeric_cols, "stl", 0.05)
 
 
-def traffic_arima_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic days at least 3 residual sd from an automatic ARIMA fit of the daily mean."""
-    wt = read_table(spark, data_dir, "web_traffic")
-    return series_models.arima_flags(wt, "visit_date", TRAFFIC.numeric_cols, "row_id")
-
-
 def usage_seasonal_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """STL outlier days of every account's daily mean minutes, one series per task."""
     usage = read_table(spark, data_dir, "usage_daily")

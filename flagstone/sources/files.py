@@ -1,8 +1,8 @@
 """CSV and Parquet sources and sinks.
 
-CSV keeps text exactly (no whitespace trimming, quoted line breaks) and
-writes nulls as backslash-N, as bulk loaders do, so that nulls, empty texts and the
-text ``NA`` stay apart.  Flags files are written in flags-file
+CSV keeps text exactly (no whitespace trimming, quoted line breaks) and writes
+nulls as ``NA``.  A text that reads ``NA`` itself gets a backslash before it, which
+reading takes away again, so nulls, empty texts and the text ``NA`` stay apart.  Flags files are written in flags-file
 order: the rows are range-partitioned and sorted on the output order, so
 part files follow one another in order and no single task writes them all.
 """
@@ -13,23 +13,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flagstone.operators.ranking import dense_positions
 from flagstone.schema import FLAG_COLUMNS, FLAG_SCHEMA, flag_output_order
 
 CSV_OPTIONS = {
     "header": "true",
-    "nullValue": "\\N",
+    "nullValue": "NA",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
 }
 
 
+def _texts(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+
+
+def _with_marked_na(df: DataFrame) -> DataFrame:
+    """``df`` with one backslash more before every text that consists of ``NA`` after any number of them."""
+    return df.withColumns({c: F.when(F.col(f"`{c}`").rlike(r"^\\*NA$"), F.concat(F.lit("\\"), f"`{c}`")).otherwise(F.col(f"`{c}`")) for c in _texts(df)})
+
+
+def _without_marks(df: DataFrame) -> DataFrame:
+    return df.withColumns({c: F.when(F.col(f"`{c}`").rlike(r"^\\+NA$"), F.expr(f"substring(`{c}`, 2)")).otherwise(F.col(f"`{c}`")) for c in _texts(df)})
+
+
 def write_csv(df: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write ``df`` as a headed CSV folder at ``path``, which must not exist yet."""
     out = df.repartition(partitions) if partitions else df
-    out.write.options(**CSV_OPTIONS).csv(path)
+    _with_marked_na(out).write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False) -> DataFrame:
@@ -40,7 +54,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_li
     """
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
     reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
-    return reader.csv(path)
+    return _without_marks(reader.csv(path))
 
 
 def write_flags(flags: DataFrame, path: str) -> None:
@@ -51,7 +65,7 @@ def write_flags(flags: DataFrame, path: str) -> None:
     """
     order = flag_output_order()
     ordered = flags.select(*FLAG_COLUMNS).repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.write.options(**CSV_OPTIONS).csv(path)
+    _with_marked_na(ordered).write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_flags(spark: SparkSession, path: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 * ``run_daily_means`` keeps per-day counts and sums as streaming state (one
   row per calendar day, so the state stays small however many rows arrive)
-  and, after every micro-batch, replaces the result table with the complete
-  aggregate.  Late rows simply update their own day: there is no watermark
-  that could drop them.  Replacing the table is idempotent, so a batch
+  and, after every micro-batch, writes the complete aggregate as the next version
+  of the result table; readers keep the one before until it is whole.  Late rows simply update their own day: there is no watermark
+  that could drop them.  Every version holds all days, so a batch
   replayed after a restart neither loses nor double-counts rows.
 * ``run_ingest`` appends every distinct arriving row to a Parquet table.
   Exact re-deliveries share their arrival time, so each batch is compared
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from flagstone.functions.dates import lenient_timestamp
 from flagstone.functions.numeric import lenient_double
+from flagstone.sources.versions import current_version, next_version
 
 USAGE_SCHEMA = (
     "customer_id string, date date, active_minutes int, sessions int, feature_flag string, ingested_at timestamp"
@@ -65,7 +66,7 @@ def run_daily_means(
     state = rows.groupBy("day").agg(*aggs)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        batch.write.parquet(next_version(spark, table_path))
 
     query = (
         state.writeStream.outputMode("complete")
@@ -79,7 +80,7 @@ def run_daily_means(
 
 def read_daily_means(spark: SparkSession, table_path: str, values: Sequence[str], names: dict[str, str]) -> DataFrame:
     """Means from the kept sums and counts (null where a day has no value)."""
-    t = spark.read.parquet(table_path)
+    t = spark.read.parquet(current_version(spark, table_path))
     return t.select(
         "day",
         F.col("n_rows").cast("long"),

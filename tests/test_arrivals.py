@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from flagstone.sources import contracts, files
+from flagstone.sources import contracts, files, versions
 from flagstone.streaming import jobs
 
 
@@ -26,11 +26,34 @@ def test_ingest_keeps_every_distinct_row_of_files_with_mixed_times(spark, out_di
 
 
 def test_csv_keeps_nulls_empty_texts_and_na_apart(spark, out_dir):
-    rows = [(1, "NA"), (2, None), (3, ""), (4, ' "x", ')]
+    rows = [(1, "NA"), (2, None), (3, ""), (4, ' "x", '), (5, "\\N"), (6, "\\NA"), (7, "NA ")]
     files.write_csv(spark.createDataFrame(rows, "id int, region string"), out_dir + "/t")
+    assert "2,NA" in {r.value for r in spark.read.text(out_dir + "/t").collect()}
     assert sorted(tuple(r) for r in files.read_csv(spark, out_dir + "/t").collect()) == rows
 
 
+def test_a_later_write_takes_the_place_of_an_earlier_one(spark, out_dir):
+    with pytest.raises(FileNotFoundError):
+        versions.current_version(spark, out_dir + "/t")
+    for n in (3, 5):
+        spark.range(n).write.parquet(versions.next_version(spark, out_dir + "/t"))
+        assert spark.read.parquet(versions.current_version(spark, out_dir + "/t")).count() == n
+    os.makedirs(versions.next_version(spark, out_dir + "/t"))
+    assert versions.current_version(spark, out_dir + "/t").endswith("version-000002")
+
+
+def test_daily_means_count_late_and_repeated_rows_over_restarts(spark, out_dir):
+    def row(day, minutes, sessions):
+        return ("C1", date(2024, 1, day), minutes, sessions, "core", datetime(2024, 1, 9))
+
+    source, checkpoint, table = (os.path.join(out_dir, x) for x in ("in", "checkpoint", "table"))
+    for part in ([row(1, 10, 1), row(2, None, 4)], [row(1, 30, None), row(1, 30, None)], []):
+        spark.createDataFrame(part, jobs.USAGE_SCHEMA).write.mode("append").parquet(source)
+        jobs.run_usage_daily_means(spark, source, checkpoint, table)
+    found = sorted(map(tuple, jobs.usage_daily_means(spark, table).collect()))
+    assert found == [(date(2024, 1, 1), 3, 70 / 3, 1.0), (date(2024, 1, 2), 1, None, 4.0)]
+
+
 def test_missing_table_and_column_fail_the_check_with_a_warning(spark, out_dir):
     spark.range(1).write.parquet(out_dir + "/a.parquet")
     load = lambda name: spark.read.parquet(f"file://{out_dir}/{name}.parquet")

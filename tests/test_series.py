@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagstone.operators import profile, series_models, timeseries
-from flagstone.operators.series_models import decompose, intervention_events
+from flagstone.operators.series_models import decompose
 
 
 def series_frame(spark, n=400, spike_day=250, seed=0):
@@ -39,29 +39,20 @@ def test_seasonal_flags_find_the_spike_row(traffic):
     assert all(r.detector == "timeseries.anomalize.stl" and r.score is None for r in flags)
 
 
-def test_arima_and_ar1_flags_find_the_spike_row(traffic):
-    arima = series_models.arima_flags(traffic, "visit_date", ["sessions"], "row_id").collect()
-    assert 1250 in {r.row_index for r in arima}
+def test_ar1_flags_find_the_spike_row(traffic):
     series = timeseries.daily_mean(traffic, "visit_date", ["sessions"])
     ar1 = timeseries.attach_rows(timeseries.ar1_residual_flags(series), timeseries.day_rows(traffic, "visit_date", "row_id"))
     assert 1250 in {r.row_index for r in ar1.collect()}
 
 
-def test_intervention_flags_find_the_spike_row(traffic):
-    flags = series_models.intervention_flags(traffic, "visit_date", ["sessions"], "row_id").collect()
-    assert 1250 in {r.row_index for r in flags}
-    assert all(r.notes.startswith("types=") for r in flags)
-
-
 def test_short_series_give_no_flags(spark):
     short = series_frame(spark, n=9, spike_day=4)
-    for fn in (series_models.seasonal_flags, series_models.arima_flags, series_models.intervention_flags):
-        out = fn(short, "visit_date", ["sessions"], "row_id")
-        assert out.count() == 0
-        assert out.columns == ["row_index", "detector", "score", "severity", "columns", "notes"]
+    out = series_models.seasonal_flags(short, "visit_date", ["sessions"], "row_id")
+    assert out.count() == 0
+    assert out.columns == ["row_index", "detector", "score", "severity", "columns", "notes"]
 
 
-def test_decomposition_identity_and_level_shift():
+def test_decomposition_adds_up():
     rng = np.random.default_rng(1)
     t = np.arange(500)
     y = 50 + 5 * np.sin(2 * np.pi * t / 7) + rng.normal(0, 1, 500)
@@ -69,8 +60,6 @@ def test_decomposition_identity_and_level_shift():
     y[100] -= 30
     d = decompose(y)
     assert np.allclose(d.season + d.trend + d.remainder, d.observed)
-    events = dict(intervention_events(y))
-    assert events.get(100) == "AO" and events.get(350) == "LS"
 
 
 def test_cadence_labels(spark):
@@ -126,11 +115,3 @@ def test_seasonal_flags_by_page_equal_one_run_per_page(spark):
         expect += [(page, *r) for r in one.select(*cols).collect()]
     assert got == sorted(expect)
     assert {r[0] for r in got} == {"/pricing", "/blog/a?x=1"}
-
-
-def test_every_intervention_of_a_series_is_found():
-    rng = np.random.default_rng(6)
-    y = rng.normal(100, 1, 200)
-    planted = np.arange(33, 200, 6)
-    y[planted] += rng.choice([-60, 60], len(planted))
-    assert {t for t, _ in intervention_events(y)} >= set(planted.tolist())
