@@ -42,9 +42,13 @@ def _raw_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def numeric_profile(
-    df: DataFrame, columns: Sequence[str], iqr_k: float = 1.5, mad_z: float = 3.5
+    df: DataFrame, columns: Sequence[str], iqr_k: float = 1.5, mad_z: float = 3.5,
+    quartiles: DataFrame | None = None, deviations: DataFrame | None = None,
 ) -> DataFrame:
-    """Per column: counts, nulls, distinct values, moments, quartiles, IQR and MAD bounds."""
+    """Per column: counts, nulls, distinct values, moments, quartiles, IQR and MAD bounds.
+
+    ``quartiles`` and ``deviations`` of the same columns, as the univariate detectors fit them, save passes.
+    """
     columns = list(columns)
     spark = df.sparkSession
     long = _raw_long(df, columns)
@@ -57,19 +61,24 @@ def numeric_profile(
         F.min("x").alias("min"),
         F.max("x").alias("max"),
     )
-    q = exact_quantiles(long, "x", [0.25, 0.5, 0.75], by=["column"], few_groups=True, names=["q1", "median", "q3"])
-    dev = long.join(F.broadcast(q.select("column", "median")), "column").select(
-        "column", F.abs(F.col("x") - F.col("median")).alias("ad")
-    )
-    mad = exact_quantiles(dev, "ad", [0.5], by=["column"], few_groups=True, names=["mad_raw"])
+    if quartiles is None:
+        q = exact_quantiles(long, "x", [0.25, 0.5, 0.75], by=["column"], few_groups=True, names=["q1", "median", "q3"])
+    else:
+        q = quartiles.select(F.col("columns").alias("column"), "n", "q1", "median", "q3")
+    if deviations is None:
+        dev = long.join(F.broadcast(q.select("column", "median")), "column").select("column", F.abs(F.col("x") - F.col("median")).alias("ad"))
+        mad = exact_quantiles(dev, "ad", [0.5], by=["column"], few_groups=True, names=["mad_raw"])
+        mad = mad.select("column", (F.lit(MAD_SCALE) * F.col("mad_raw")).alias("mad"))
+    else:
+        mad = deviations.select(F.col("columns").alias("column"), "mad")
     names = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "column string, _ord int")
     out = (
         names.join(counts, "column", "left")
         .join(q.drop("n"), "column", "left")
-        .join(mad.drop("n"), "column", "left")
+        .join(mad, "column", "left")
     )
     iqr = F.col("q3") - F.col("q1")
-    madv = F.lit(MAD_SCALE) * F.col("mad_raw")
+    madv = F.col("mad")
     n_unique = F.col("_nd") + F.when(F.col("n_na") > 0, 1).otherwise(0)
     pct = F.when(F.col("n") > 0, round_even(F.lit(100.0) * F.col("n_na") / F.col("n"), 3))
     return out.orderBy("_ord").select(

@@ -125,11 +125,12 @@ def mad_flags(
     by: Sequence[str] = (),
     long: DataFrame | None = None,
     known: DataFrame | None = None,
+    fit: DataFrame | None = None,
 ) -> DataFrame:
-    """Flag values whose robust z-score ``|x - median| / MAD`` is at least ``z_thresh``."""
+    """Flag values whose robust z-score ``|x - median| / MAD`` is at least ``z_thresh``; ``known`` quartiles or a whole ``fit`` save passes."""
     long = long if long is not None else long_values(df, columns, row_index, by)
     keys = [*by, "columns"]
-    fit = mad_fit(long, by, known).where((F.col("mad") > 0) & is_finite("mad"))
+    fit = (mad_fit(long, by, known) if fit is None else fit).where((F.col("mad") > 0) & is_finite("mad"))
     side = F.broadcast(fit) if not by else fit
     raw = F.abs(F.col("x") - F.col("median")) / F.col("mad")
     j = long.join(side, keys).where(raw >= F.lit(float(z_thresh)))

@@ -13,7 +13,6 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +82,7 @@ class DetectionResult:
     spec: DatasetSpec
     settings: DetectorSettings
     thresholds: dict[str, tuple[float | None, float]] = field(default_factory=dict)
+    fits: dict[str, DataFrame] = field(default_factory=dict)
 
     @property
     def enabled(self) -> list[str]:
@@ -113,9 +113,13 @@ def _timed(label: str, rows: Callable[[], int], fn: Callable[[], DataFrame], spa
 
 
 def detector_plan(
-    df: DataFrame, spec: DatasetSpec, settings: DetectorSettings, thresholds: dict[str, tuple[float | None, float]]
+    df: DataFrame, spec: DatasetSpec, settings: DetectorSettings, thresholds: dict[str, tuple[float | None, float]], fits: dict[str, DataFrame]
 ) -> list[tuple[str, Callable[[], int], Callable[[], DataFrame]]]:
-    """(label, rows scanned, flag builder) for every enabled detector; cut-offs go to ``thresholds``."""
+    """(label, rows scanned, flag builder) for every enabled detector.
+
+    Cut-offs go to ``thresholds``, and what was fitted for each column to ``fits``
+    under ``quartiles`` and ``deviations``, for whoever needs it after the run.
+    """
     from flagstone.operators import multivariate, series_models
 
     cols = [c for c in spec.numeric_cols if c in df.columns]
@@ -130,17 +134,26 @@ def detector_plan(
             counted.append(df.count())
         return counted[0]
 
-    @cache
-    def known() -> DataFrame | None:
+    def held(fit: DataFrame) -> DataFrame:
+        # A fit has one row for each column.
+        return df.sparkSession.createDataFrame(fit.collect(), fit.schema)
+
+    def quartiles() -> DataFrame:
         # One pass fits the quartiles of both univariate detectors.
-        return univariate.quartiles(long) if settings.iqr and settings.mad else None
+        if "quartiles" not in fits:
+            fits["quartiles"] = held(univariate.quartiles(long))
+        return fits["quartiles"]
+
+    def deviations() -> DataFrame:
+        fits["deviations"] = held(univariate.mad_fit(long, known=quartiles()))
+        return fits["deviations"]
 
     if settings.iqr:
         plan.append((univariate.IQR_LABEL, n_rows,
-                     lambda: univariate.iqr_flags(df, cols, spec.row_key, settings.iqr_k, long=long, known=known())))
+                     lambda: univariate.iqr_flags(df, cols, spec.row_key, settings.iqr_k, long=long, known=quartiles())))
     if settings.mad:
         plan.append((univariate.MAD_LABEL, n_rows,
-                     lambda: univariate.mad_flags(df, cols, spec.row_key, settings.mad_z, long=long, known=known())))
+                     lambda: univariate.mad_flags(df, cols, spec.row_key, settings.mad_z, long=long, fit=deviations())))
     if settings.isolation:
         plan.append((multivariate.IF_LABEL, n_rows,
                      lambda: multivariate.isolation_forest_flags(
@@ -178,7 +191,8 @@ def run_detection(
     """Run every enabled detector on ``df``, then the controls; flags are materialized."""
     spark = df.sparkSession
     thresholds: dict[str, tuple[float | None, float]] = {}
-    plan = detector_plan(df, spec, settings, thresholds)
+    fits: dict[str, DataFrame] = {}
+    plan = detector_plan(df, spec, settings, thresholds, fits)
     for label, fn in extra_detectors:
         plan.append((label, lambda: df.count(), lambda fn=fn: fn(df)))
     runs = [_timed(label, rows, fn, spark) for label, rows, fn in plan]
@@ -188,7 +202,7 @@ def run_detection(
     capped = materialize(controls.cap_flags(clean, n_rows, ctl.max_flagged_pct))
     kept = materialize(controls.min_support(capped, ctl.min_support_rows))
     return DetectionResult(spec.name, n_rows, len(df.columns), runs, raw.select(*FLAG_COLUMNS), capped, kept,
-                           df, spec, settings, thresholds)
+                           df, spec, settings, thresholds, fits)
 
 
 def stage_counts(result: DetectionResult) -> DataFrame:

@@ -45,7 +45,7 @@ def record(result: DetectionResult, reported: DataFrame | None = None) -> DataFr
     lof_thr, lof_q = result.thresholds.get(multivariate.LOF_LABEL, (None, None))
     if_thr, if_q = result.thresholds.get(multivariate.IF_LABEL, (None, None))
     top = ranking.top_flags(result.flags if reported is None else reported, 20).orderBy("detector", "rank").collect()
-    prof = profile.numeric_profile(df, cols).orderBy("column").collect()
+    prof = profile.numeric_profile(df, cols, **result.fits).orderBy("column").collect()
     meta = None
     if spec.time_col and spec.time_col in df.columns:
         meta = profile.time_cadence(df, spec.time_col, spec.id_cols).first()
