@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from flagstone.functions.draws import uniform
 from flagstone.functions.numeric import lenient_double, round_even
-from flagstone.operators.quantiles import exact_quantiles, kth_smallest
+from flagstone.operators.quantiles import exact_quantiles
 from flagstone.schema import as_flags, empty_flags
 from flagstone.session import materialize
 
@@ -339,7 +339,20 @@ def _build_tree(X: np.ndarray, rng: np.random.Generator, limit: int) -> list[tup
     return nodes
 
 
+def _complete_path_lengths(X: np.ndarray, tree: pd.DataFrame, levels: int) -> np.ndarray:
+    """Path lengths of rows without missing values, which take one way down the tree."""
+    feature, threshold, left, right = (tree[c].to_numpy() for c in ("feature", "threshold", "left", "right"))
+    length = tree["depth"].to_numpy() + np.array([_c(size) for size in tree["size"]])
+    at, rows = np.zeros(len(X), np.int64), np.arange(len(X))
+    for _ in range(levels):
+        split = feature[at]
+        below = np.where(X[rows, split] < threshold[at], left[at], right[at])
+        at = np.where(split < 0, at, below)
+    return length[at]
+
+
 def _path_lengths(X: np.ndarray, tree: pd.DataFrame) -> np.ndarray:
+    """Expected path lengths; a row with a missing value goes both ways, by the shares of the tree's sample."""
     feat = tree["feature"].to_numpy()
     thr = tree["threshold"].to_numpy()
     left = tree["left"].to_numpy()
@@ -383,13 +396,14 @@ def isolation_scores(
     if n == 0 or not cols:
         return spark.createDataFrame([], "row_index long, score double")
     S = int(min(sample_size, n))
-    pool_n = int(min(n, ntrees * S))
-    keyed = X.withColumn("_h", uniform(seed, "pool", "row_index"))
-    t = kth_smallest(keyed, "_h", pool_n)
-    pool = keyed.where(F.col("_h") <= F.lit(t)).drop("_h")
-    pairs = pool.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(int(ntrees) - 1)))).withColumn(
-        "_h2", uniform(seed, "tree", "tree", "row_index")
-    )
+    # Every tree gets about twice the rows it needs, drawn from the whole table: a drawn row serves
+    # ``copies`` neighbouring trees, and only one if the table is large.
+    wanted = 2.0 * ntrees * S
+    copies = int(min(ntrees, math.ceil(wanted / n)))
+    first = F.floor(uniform(seed, "first", "row_index") * ntrees)
+    drawn = X.where(uniform(seed, "pool", "row_index") < wanted / (n * copies)) if copies < ntrees else X
+    pairs = drawn.withColumn("tree", F.explode(F.sequence(first, first + copies - 1)))
+    pairs = pairs.withColumn("tree", (F.col("tree") % ntrees).cast("int")).withColumn("_h2", uniform(seed, "tree", "tree", "row_index"))
     limit = int(math.ceil(math.log2(max(S, 2))))
 
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -413,8 +427,11 @@ def isolation_scores(
         for pdf in batches:
             Xb = pdf[cols].to_numpy(float)
             h = np.zeros(len(Xb))
+            partial = np.isnan(Xb).any(1)
             for tr in forest_local:
-                h += _path_lengths(Xb, tr)
+                h[~partial] += _complete_path_lengths(Xb[~partial], tr, limit)
+                if partial.any():
+                    h[partial] += _path_lengths(Xb[partial], tr)
             h /= max(len(forest_local), 1)
             s = np.power(2.0, -h / norm) if norm > 0 else np.full(len(Xb), 0.5)
             yield pd.DataFrame({"row_index": pdf["row_index"].to_numpy(), "score": s})
