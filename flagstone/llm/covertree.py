@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagstone.llm.components import connected_components
+from flagstone.llm.joins import numbered
 from flagstone.llm.tokens import ragged
 from flagstone.session import materialize
 
@@ -172,15 +173,8 @@ def links_of_blocks(table: pa.Table, cosine: float) -> pa.Table:
     return pa.table({"key": ids.take(pa.array(linked)), "n": pa.array(counts[linked]), "other": ids.take(pa.array(labels[linked]))})
 
 
-def embedding_links(vectors: DataFrame, cosine: float = 0.9, embedding: str = "embedding", key: str = "vec_id") -> DataFrame:
-    """One row per vector: key, ``n_links``, ``component_id`` (the smallest key reachable by links) and ``kept``.
-
-    Equal vectors are compared once and counted as often as they occur.  Vectors
-    that are null, empty, zero, or hold null or non-finite components link with
-    nothing, and vectors of different lengths never link.  Keys must be unique
-    and not null; other columns are not read.
-    """
-    rows = vectors.select(F.col(key).alias("key"), F.col(embedding).alias("embedding"))
+def _links_of_rows(rows: DataFrame, cosine: float) -> DataFrame:
+    """``key``, ``n_links`` and ``component`` (the smallest key reachable) for rows of ``key``, a number of each row's own, and ``embedding``."""
     fine = F.expr("size(embedding) > 0 and exists(embedding, x -> x != 0) and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('inf'))")
     valid = rows.where(F.coalesce(fine, F.lit(False)))
     groups = materialize(valid.groupBy("embedding").agg(F.min("key").alias("first"), F.count("*").alias("weight")))
@@ -191,12 +185,11 @@ def embedding_links(vectors: DataFrame, cosine: float = 0.9, embedding: str = "e
     sides = groups.select(F.col("first").alias("key"), "weight", "embedding", F.size("embedding").alias("size"), block.alias("block"))
     met = sides.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
     met = met.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other")
-    kind = vectors.schema[key].dataType.simpleString()
 
     def run(table: pa.Table) -> pa.Table:
         return links_of_blocks(table, cosine)
 
-    found = materialize(met.groupBy("size", "low", "high").applyInArrow(run, f"key {kind}, n long, other {kind}"))
+    found = materialize(met.groupBy("size", "low", "high").applyInArrow(run, "key long, n long, other long"))
     counts = found.groupBy("key").agg(F.sum("n").alias("n"))
     parts = connected_components(found, "key", "other")
     firsts = groups.select("first").join(counts, F.col("first") == F.col("key"), "left").drop("key").join(parts, F.col("first") == F.col("node"), "left")
@@ -204,5 +197,20 @@ def embedding_links(vectors: DataFrame, cosine: float = 0.9, embedding: str = "e
 
     copies = materialize(valid.join(groups.where("weight > 1"), "embedding").select("key", "first"))
     out = rows.select("key").join(copies, "key", "left").withColumn("first", F.coalesce("first", "key")).join(firsts, "first", "left")
-    component = F.coalesce("component", "key")
-    return out.select(F.col("key").alias(key), F.coalesce(F.col("n") - 1, F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("key")).alias("kept"))
+    return out.select("key", F.coalesce(F.col("n") - 1, F.lit(0)).alias("n_links"), F.coalesce("component", "key").alias("component"))
+
+
+def embedding_links(vectors: DataFrame, cosine: float = 0.9, embedding: str = "embedding", key: str = "vec_id") -> DataFrame:
+    """One row per vector: key, ``n_links``, ``component_id`` (the smallest key reachable by links) and ``kept``.
+
+    Equal vectors are compared once and counted as often as they occur.  Vectors
+    that are null, empty, zero, or hold null or non-finite components link with
+    nothing, and vectors of different lengths never link.  Keys may repeat or be null:
+    every row is a vector of its own, and one row of each component is kept, that with
+    the smallest key.  Other columns are not read.
+    """
+    rows = numbered(vectors.select(F.col(key).alias("name"), F.col(embedding).alias("embedding")), "key")
+    found = materialize(_links_of_rows(rows.select("key", "embedding"), cosine).join(rows.select("key", "name"), "key"))
+    least = found.groupBy("component").agg(F.min(F.struct(F.col("name").isNull().alias("unnamed"), "name", "key")).alias("least"))
+    out = found.join(least, "component")
+    return out.select(F.col("name").alias(key), "n_links", F.col("least.name").alias("component_id"), (F.col("least.key") == F.col("key")).alias("kept"))

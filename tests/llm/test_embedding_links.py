@@ -23,3 +23,11 @@ def test_embedding_links_equal_all_pairs(spark):
     expected |= {i: (0, i) for i in range(len(vectors), len(rows))}
     assert {i: (r.n_links, r.component_id) for i, r in found.items()} == expected
     assert all(r.kept == (r.component_id == i) for i, r in found.items())
+
+
+def test_rows_with_repeated_or_null_keys_are_vectors_of_their_own(spark):
+    rows = [(5, [1.0, 0.0]), (5, [1.0, 0.0]), (None, [1.0, 0.1]), (None, [0.0, 1.0]), (7, [0.0, 2.0]), (None, [-1.0, 0.0]), (8, None)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = sorted(map(tuple, embedding_links(vectors).collect()), key=str)
+    assert found == sorted([(5, 2, 5, True), (5, 2, 5, False), (None, 2, 5, False), (None, 1, 7, False), (7, 1, 7, True), (None, 0, None, True), (8, 0, 8, True)], key=str)
+    assert embedding_links(vectors.limit(0)).count() == 0
