@@ -3,8 +3,9 @@
 A cover tree nests levels of centres whose radii halve from one level to the
 next.  Two trees are compared from their roots down, and a pair of nodes is
 dropped when the distance of its centres and their covering radii show that no
-members can be close enough.  What is left are pairs of vectors, decided by their
-cosine in double precision.
+members can be close enough.  When they show that all members are close enough, the
+two nodes are linked as wholes, so copies by the thousand are never listed in pairs.
+What is left are pairs of vectors, decided by their cosine in double precision.
 """
 
 from __future__ import annotations
@@ -34,15 +35,19 @@ ROUNDING = 1e-9
 
 @dataclass
 class Level:
-    """Nodes of one level: centre vectors, true covering radii, and the bounds of their children one level below."""
+    """Nodes of one level: centre vectors, true covering radii, and the bounds of their children one level below and of their points."""
 
     centres: np.ndarray
     radii: np.ndarray
     bounds: np.ndarray
+    points: np.ndarray
 
 
 def build(points: np.ndarray) -> tuple[np.ndarray, list[Level]]:
-    """Order of the points in which every node is a run, and the levels from the root to the single points."""
+    """Order of the points in which every node is a run, and the levels from the root to the single points.
+
+    The centre of a node is also the centre of one of its children.
+    """
     n = len(points)
     labels = np.zeros((len(RADII) + 1, n), np.int64)
     for depth, radius in enumerate(RADII, 1):
@@ -52,7 +57,8 @@ def build(points: np.ndarray) -> tuple[np.ndarray, list[Level]]:
         for members in np.split(order, np.flatnonzero(np.diff(parent[order])) + 1) if n > len(np.unique(parent)) else ():
             if len(members) == 1:
                 continue
-            open_ = members
+            centre = labels[depth - 1, members[0]]
+            open_ = np.concatenate([[centre], members[members != centre]])
             while len(open_):
                 # The first open points that are farther than the radius from each other become centres.
                 some = open_[:256]
@@ -71,7 +77,7 @@ def build(points: np.ndarray) -> tuple[np.ndarray, list[Level]]:
                 open_ = open_[~inside]
     order = np.lexsort(labels[::-1])
     levels, below = [], np.arange(n + 1)
-    levels.append(Level(points[order], np.zeros(n), below))
+    levels.append(Level(points[order], np.zeros(n), below, below))
     starts_below = np.arange(n)
     for depth in range(len(RADII), -1, -1):
         keys = labels[: depth + 1, order]
@@ -80,34 +86,42 @@ def build(points: np.ndarray) -> tuple[np.ndarray, list[Level]]:
         owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, n)))
         cosine = np.einsum("ij,ij->i", points[order], centres[owner])
         radii = np.sqrt(np.maximum(0, 2 - 2 * np.minimum.reduceat(cosine, starts))) + ROUNDING if n else np.zeros(0)
-        levels.append(Level(centres, radii, np.append(np.searchsorted(starts_below, starts), len(starts_below))))
+        levels.append(Level(centres, radii, np.append(np.searchsorted(starts_below, starts), len(starts_below)), np.append(starts, n)))
         starts_below = starts
     return order, levels[::-1]
 
 
-def pairs_within(left: list[Level], right: list[Level], cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions (in tree order) of all pairs of points whose cosine is at least ``cosine``, in parts."""
+def linked_nodes(left: list[Level], right: list[Level], cosine: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Level and positions of node pairs all of whose points have a cosine of at least ``cosine``, in parts.
+
+    Every such pair of points lies below exactly one of them.  A tree compared with
+    itself gives each pair once, the lower position first, and every point with itself.
+    """
     reach = np.sqrt(2 - 2 * cosine)
-    last = len(left) - 1
+    last, same = len(left) - 1, left is right
 
-    def close(depth: int, a: np.ndarray, b: np.ndarray, dots: np.ndarray) -> np.ndarray:
-        """Whether nodes with these dot products of centres may hold a pair, or, on the last level, are one."""
+    def compare(depth: int, a: np.ndarray, b: np.ndarray, dots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which nodes with these dot products of centres may hold a pair, and which hold nothing else."""
+        ordered = a <= b if same else True
         if depth == last:
-            return dots >= cosine
-        most = reach + left[depth].radii[a] + right[depth].radii[b] + ROUNDING
-        return (most >= 2) | (dots >= 1 - most * most / 2)
+            return (dots >= cosine) & ordered, np.ones(dots.shape, bool)
+        radii = left[depth].radii[a] + right[depth].radii[b] + ROUNDING
+        most, least = reach + radii, reach - radii
+        return ((most >= 2) | (dots >= 1 - most * most / 2)) & ordered, (least > ROUNDING) & (dots >= 1 - least * least / 2 + ROUNDING)
 
-    def descend(depth: int, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def descend(depth: int, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Compare the node pairs ``(a[i], b[i])`` of one level, and below them."""
         size = TILE // (16 * left[0].centres.shape[1])
         for at in range(0, len(a), size):
             i, j = a[at : at + size], b[at : at + size]
-            keep = close(depth, i, j, np.einsum("ij,ij->i", left[depth].centres[i], right[depth].centres[j]))
-            yield from below(depth, i[keep], j[keep])
-
-    def below(depth: int, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        if depth == last:
-            yield a, b
+            keep, whole = compare(depth, i, j, np.einsum("ij,ij->i", left[depth].centres[i], right[depth].centres[j]))
+            yield from below(depth, i[keep], j[keep], whole[keep])
+
+    def below(depth: int, a: np.ndarray, b: np.ndarray, whole: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        if whole.any():
+            yield depth, a[whole], b[whole]
+        a, b = a[~whole], b[~whole]
+        if not len(a):
             return
         l, r = left[depth].bounds, right[depth].bounds
         work = (l[a + 1] - l[a]) * (r[b + 1] - r[b])
@@ -120,20 +134,35 @@ def pairs_within(left: list[Level], right: list[Level], cosine: float) -> Iterat
             rows, wide, first = ragged(l[i], tall), np.repeat(wide, tall), np.repeat(r[j], tall)
             yield from descend(depth + 1, np.repeat(rows, wide), ragged(first, wide))
 
-    def dense(depth: int, a: slice, b: slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def dense(depth: int, a: slice, b: slice) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Compare every node of one run with every node of another by matrix products."""
         every = np.arange(b.start, b.stop)
         step = max(1, TILE // len(every))
         for at in range(a.start, a.stop, step):
             part = np.arange(at, min(a.stop, at + step))
             dots = left[depth].centres[part] @ right[depth].centres[b].T
-            i, j = np.nonzero(close(depth, part[:, None], every[None, :], dots))
-            yield from below(depth, part[i], every[j])
+            keep, whole = compare(depth, part[:, None], every[None, :], dots)
+            i, j = np.nonzero(keep)
+            yield from below(depth, part[i], every[j], whole[i, j])
 
     if len(left[-1].centres) and len(right[-1].centres):
         yield from dense(0, slice(0, len(left[0].centres)), slice(0, len(right[0].centres)))
 
 
+def _count(steps: np.ndarray, nodes: np.ndarray, starts: np.ndarray, others: np.ndarray, other_starts: np.ndarray, before: np.ndarray) -> None:
+    """Add to all points of ``nodes`` the weight of ``others``; ``steps`` holds how sums change from point to point."""
+    weight = before[other_starts[others + 1]] - before[other_starts[others]]
+    np.add.at(steps, starts[nodes], weight)
+    np.subtract.at(steps, starts[nodes + 1], weight)
+
+
+def _edges(nodes: np.ndarray, starts: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join each node's points with one point that all of them link with, and its first point with all of ``firsts``."""
+    once, at = np.unique(nodes, return_index=True)
+    size = starts[once + 1] - starts[once]
+    return np.concatenate([ragged(starts[once], size), starts[nodes]]), np.concatenate([np.repeat(firsts[at], size), firsts])
+
+
 def _join(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Give linked items the same, smallest label; a label is the position of an item that has it."""
     while len(a):
@@ -161,14 +190,18 @@ def links_of_blocks(table: pa.Table, cosine: float) -> pa.Table:
     ids = pa.chunked_array([c for side, (order, _) in zip(sides, trees) for c in side.column("key").take(pa.array(order)).chunks], table.schema.field("key").type)
     weights = np.concatenate([side.column("weight").to_numpy()[order] for side, (order, _) in zip(sides, trees)])
     shift = 0 if low == high else len(sides[0])
-    counts, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    # Positions of the right side follow those of the left; weights are summed up to each position.
+    before = np.concatenate([[0], np.cumsum(weights)])
+    steps, labels = np.zeros(len(ids) + 1, np.int64), np.arange(len(ids))
     if all(levels for _, levels in trees):
-        for a, b in pairs_within(trees[0][1], trees[-1][1], cosine):
-            b = b + shift
-            np.add.at(counts, a, weights[b])
-            if shift:
-                np.add.at(counts, b, weights[a])
-            _join(labels, a[a != b], b[a != b])
+        for depth, a, b in linked_nodes(trees[0][1], trees[-1][1], cosine):
+            left, right = trees[0][1][depth].points, trees[-1][1][depth].points + shift
+            _count(steps, a, left, b, right, before)
+            other = a != b if low == high else slice(None)
+            _count(steps, b[other], right, a[other], left, before)
+            for nodes, starts, firsts in ((a, left, right[b]), (b, right, left[a])):
+                _join(labels, *_edges(nodes, starts, firsts))
+    counts = np.cumsum(steps)[:-1]
     linked = np.flatnonzero(counts)
     return pa.table({"key": ids.take(pa.array(linked)), "n": pa.array(counts[linked]), "other": ids.take(pa.array(labels[linked]))})
 

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from flagstone.llm.covertree import embedding_links
+from flagstone.llm.covertree import build, embedding_links, linked_nodes
 
 
 def test_embedding_links_equal_all_pairs(spark):
@@ -31,3 +31,27 @@ def test_rows_with_repeated_or_null_keys_are_vectors_of_their_own(spark):
     found = sorted(map(tuple, embedding_links(vectors).collect()), key=str)
     assert found == sorted([(5, 2, 5, True), (5, 2, 5, False), (None, 2, 5, False), (None, 1, 7, False), (7, 1, 7, True), (None, 0, None, True), (8, 0, 8, True)], key=str)
     assert embedding_links(vectors.limit(0)).count() == 0
+
+
+def test_centres_stay_centres_and_cover_their_points():
+    points = np.random.default_rng(8).normal(size=(900, 5))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    order, levels = build(points)
+    assert sorted(order) == list(range(900))
+    for upper, lower in zip(levels, levels[1:]):
+        for i, (first, end) in enumerate(zip(upper.bounds, upper.bounds[1:])):
+            assert (lower.centres[first:end] == upper.centres[i]).all(1).any()
+            members = points[order][upper.points[i] : upper.points[i + 1]]
+            assert np.linalg.norm(members - upper.centres[i], axis=1).max() <= upper.radii[i] + 1e-7
+
+
+def test_thousands_of_near_copies_are_linked_as_wholes(spark):
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(3, 16))
+    points = np.concatenate([c / np.linalg.norm(c) + rng.normal(size=(n, 16)) * 0.002 for c, n in zip(centres, (3000, 400, 1))])
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    _, levels = build(unit)
+    assert sum(len(a) for _, a, _ in linked_nodes(levels, levels, 0.9)) < 100
+    found = embedding_links(spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>"))
+    rows = found.groupBy("component_id", "n_links").count().collect()
+    assert sorted(map(tuple, rows)) == [(0, 2999, 3000), (3000, 399, 400), (3400, 0, 1)]
