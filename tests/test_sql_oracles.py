@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from flagstone.plans import detection_jobs, growth_jobs, io_jobs, marketing_jobs, model_jobs, profile_jobs
+from flagstone.plans import detection_jobs, growth_jobs, io_jobs, marketing_jobs, model_jobs, planning_jobs, profile_jobs
 from flagstone.plans.sql import oracle_queries
 from tests.compare import assert_same_rows
 
-MODULES = [detection_jobs, growth_jobs, model_jobs, profile_jobs, io_jobs, marketing_jobs]
+MODULES = [detection_jobs, growth_jobs, planning_jobs, model_jobs, profile_jobs, io_jobs, marketing_jobs]
 SQL = oracle_queries()
 
 
