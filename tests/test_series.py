@@ -115,3 +115,14 @@ def test_seasonal_flags_by_page_equal_one_run_per_page(spark):
         expect += [(page, *r) for r in one.select(*cols).collect()]
     assert got == sorted(expect)
     assert {r[0] for r in got} == {"/pricing", "/blog/a?x=1"}
+
+
+def test_series_of_one_length_are_fitted_together_with_shared_weights():
+    y = np.random.default_rng(3).normal(size=(40, 300)).cumsum(axis=1)
+    series_models._even_weights.cache_clear()
+    for method in ("stl", "twitter"):
+        together = series_models.components(y, method)
+        for i, one in enumerate(y):
+            for name, values in decompose(one, method).items():
+                assert np.allclose(together[name][i], values)
+    assert series_models._even_weights.cache_info().misses <= 3
