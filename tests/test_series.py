@@ -126,3 +126,19 @@ def test_series_of_one_length_are_fitted_together_with_shared_weights():
             for name, values in decompose(one, method).items():
                 assert np.allclose(together[name][i], values)
     assert series_models._even_weights.cache_info().misses <= 3
+
+
+def test_ar1_residuals_read_the_series_once(spark, capsys):
+    start = dt.date(2024, 1, 1)
+    rows = [(c, "x", start + dt.timedelta(days=i), float((i * 7) % 5)) for c in ("a", "b", None) for i in range(12)]
+    series = spark.createDataFrame(rows, "account string, columns string, day date, y double")
+    found = timeseries.ar1_residuals(series, ["account"])
+    y = np.array([r[3] for r in rows[:12]])
+    slope, level = np.polyfit(y[:-1], y[1:], 1)
+    expect = y[1:] - level - slope * y[:-1]
+    got = found.orderBy("account", "day").collect()
+    assert [r.account for r in got] == ["a"] * 11 + ["b"] * 11
+    assert np.allclose([r.resid for r in got], [*expect, *expect])
+    assert np.allclose([r.s for r in got], expect.std(ddof=1))
+    found.explain()
+    assert capsys.readouterr().out.count("Scan") == 1
