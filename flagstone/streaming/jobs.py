@@ -36,10 +36,11 @@ TRAFFIC_SCHEMA = (
 ARRIVAL_MONTH = "arrival_month"
 
 
-def _source(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int) -> DataFrame:
+def _source(spark: SparkSession, source_dir: str, schema: str, **limit: int) -> DataFrame:
+    """Arriving files, oldest first; ``limit`` bounds what one micro-batch takes."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**limit)
         .option("recursiveFileLookup", "true")
         .parquet(source_dir)
     )
@@ -53,10 +54,14 @@ def run_daily_means(
     values: dict[str, Callable[[], Column]],
     checkpoint: str,
     table_path: str,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = 2 << 30,
 ) -> None:
-    """Process every available file, keeping per-day row counts and value sums/counts."""
-    rows = _source(spark, source_dir, schema, files_per_batch)
+    """Process every available file, keeping per-day row counts and value sums/counts.
+
+    Each micro-batch updates the state and writes the result, which costs the same for
+    few rows as for many.  So batches are sized by bytes, however many files there are.
+    """
+    rows = _source(spark, source_dir, schema, maxBytesPerTrigger=bytes_per_batch)
     rows = rows.select(day().alias("day"), *[fn().alias(name) for name, fn in values.items()]).where(
         F.col("day").isNotNull()
     )
@@ -132,7 +137,7 @@ def run_ingest(
     A batch is compared with the months of the table that it touches.  No row is
     too late, and a batch replayed after a stop finds its own rows and adds none.
     """
-    rows = _source(spark, source_dir, schema, files_per_batch).withColumn(ARRIVAL_MONTH, F.trunc(event_time, "month"))
+    rows = _source(spark, source_dir, schema, maxFilesPerTrigger=files_per_batch).withColumn(ARRIVAL_MONTH, F.trunc(event_time, "month"))
     table_schema = rows.schema
     spark.createDataFrame([], table_schema).write.mode("ignore").partitionBy(ARRIVAL_MONTH).parquet(table_path)
 

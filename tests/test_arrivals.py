@@ -54,6 +54,15 @@ def test_daily_means_count_late_and_repeated_rows_over_restarts(spark, out_dir):
     assert found == [(date(2024, 1, 1), 3, 70 / 3, 1.0), (date(2024, 1, 2), 1, None, 4.0)]
 
 
+def test_daily_means_take_many_small_files_in_one_batch(spark, out_dir):
+    rows = [("C1", date(2024, 1, day), day, 1, "core", datetime(2024, 1, 9)) for day in range(1, 9)]
+    source, checkpoint, table = (os.path.join(out_dir, x) for x in ("in", "checkpoint", "table"))
+    spark.createDataFrame(rows, jobs.USAGE_SCHEMA).repartition(8).write.parquet(source)
+    jobs.run_usage_daily_means(spark, source, checkpoint, table)
+    assert versions.current_version(spark, table).endswith("version-000001")
+    assert jobs.usage_daily_means(spark, table).count() == 8
+
+
 def test_missing_table_and_column_fail_the_check_with_a_warning(spark, out_dir):
     spark.range(1).write.parquet(out_dir + "/a.parquet")
     load = lambda name: spark.read.parquet(f"file://{out_dir}/{name}.parquet")
