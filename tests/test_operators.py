@@ -232,3 +232,15 @@ def test_disjoint_cohorts_exact_and_stable(spark):
         sizes[k] = sizes.get(k, 0) + 1
     assert sizes == {1: 50, 2: 30, 3: 40, 4: 30}
     assert len({r for r, _ in rows_a}) == len(rows_a)
+
+
+def test_quantiles_of_few_distinct_values_need_no_bracket(spark, monkeypatch):
+    def unexpected(*_):
+        raise AssertionError("the distinct values fit in one buffer")
+
+    monkeypatch.setattr(quantiles, "_select_in_brackets", unexpected)
+    values = [float(i % 7) ** 2 for i in range(5000)]
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "x double")
+    row = quantiles.exact_quantiles(df, "x", [0.1, 0.25, 0.5, 0.999], small_group=50).first()
+    assert row.n == 5000
+    assert np.allclose(row[1:], np.quantile(values, [0.1, 0.25, 0.5, 0.999]))
