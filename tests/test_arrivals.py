@@ -63,6 +63,16 @@ def test_daily_means_take_many_small_files_in_one_batch(spark, out_dir):
     assert jobs.usage_daily_means(spark, table).count() == 8
 
 
+def test_traffic_means_take_many_small_files_in_one_batch(spark, out_dir):
+    rows = [(day, "/a", 2.0 * day, 0.5, f"2024-01-0{day}", datetime(2024, 1, 9)) for day in range(1, 7)]
+    source, checkpoint, table = (os.path.join(out_dir, x) for x in ("in", "checkpoint", "table"))
+    spark.createDataFrame(rows, jobs.TRAFFIC_SCHEMA).repartition(6).write.parquet(source)
+    jobs.run_traffic_daily_means(spark, source, checkpoint, table)
+    assert versions.current_version(spark, table).endswith("version-000001")
+    found = sorted(map(tuple, jobs.traffic_daily_means(spark, table).collect()))
+    assert found == [(date(2024, 1, day), 1, 2.0 * day, 0.5) for day in range(1, 7)]
+
+
 def test_missing_table_and_column_fail_the_check_with_a_warning(spark, out_dir):
     spark.range(1).write.parquet(out_dir + "/a.parquet")
     load = lambda name: spark.read.parquet(f"file://{out_dir}/{name}.parquet")
