@@ -190,8 +190,7 @@ def test_lof_matches_brute_force_with_duplicates(spark):
 
 
 def test_lof_matches_brute_force_on_correlated_features(spark):
-    # Points along a noisy diagonal leave most grid cells empty or nearly so,
-    # which forces the ring search for cells with too few neighbours.
+    # Points along a noisy diagonal, with a few far from it that have no near neighbours.
     rng = np.random.default_rng(5)
     t = rng.uniform(0, 10, 600)
     X = np.round(np.column_stack([t, t + rng.normal(0, 0.3, 600)]), 2)
@@ -204,6 +203,28 @@ def test_lof_matches_brute_force_on_correlated_features(spark):
         assert (got[i] == e) if np.isinf(e) else math.isclose(got[i], e, rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_neighbour_search_stays_near_whatever_the_units():
+    # One feature spans thousands and the other one unit, as sessions and bounce rates do.
+    X = np.random.default_rng(3).uniform(0, 1, (20_000, 2)) * [5000, 1]
+    cuts = multivariate._cut_cells(X, 256)
+    radius = 9 * 5000 / len(X)
+    rows, _ = multivariate._cells_reached(X - radius, X + radius, cuts)
+    assert len(rows) < 1.5 * len(X)
+
+
+def test_lof_bounds_a_point_alone_in_its_cell(spark):
+    X = np.array([[5.0, i / 1000] for i in range(400)] + [[90.0, 0.5]])
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(X)], "row_id long, a double, b double")
+    got = {r.row_index: r.lof for r in multivariate.lof_scores(df, ["a", "b"], "row_id", 5, cell_target=16).collect()}
+    assert [got[i] for i in range(len(X))] == pytest.approx(list(brute_lof(X, 4)), rel=1e-9)
+
+
+def test_quantiles_of_narrowed_brackets_take_infinite_values(spark):
+    df = spark.range(1000).select(F.when(F.col("id") < 990, F.col("id").cast("double")).otherwise(float("inf")).alias("x"))
+    row = quantiles.exact_quantiles(df, "x", [0.5], accuracy=100, small_group=10, max_window=5).first()
+    assert row.q0 == 499.5
+
+
 def test_isolation_forest_recovers_planted_points(spark):
     rng = np.random.default_rng(5)
     X = rng.normal(0, 1, (2000, 2))
