@@ -67,13 +67,14 @@ def foreign_key_report(
     parts = []
     for child, ccol, parent, pcol in relations:
         keys = load(parent).select(F.col(pcol).alias("_k")).distinct().withColumn("_hit", F.lit(True))
-        c = load(child).select(F.col(ccol).alias("_k"))
+        # Counted by key first, so that a large child table isn't exchanged row by row.
+        c = load(child).groupBy(F.col(ccol).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
         j = c.join(keys, "_k", "left")
         parts.append(
             j.agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.count_if(F.col("_k").isNull()).alias("null_keys"),
-                F.count_if(F.col("_k").isNotNull() & F.col("_hit").isNull()).alias("orphans"),
+                F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+                F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).alias("null_keys"),
+                F.coalesce(F.sum(F.when(F.col("_k").isNotNull() & F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).alias("orphans"),
             ).select(
                 F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"), F.lit(parent).alias("parent_table"),
                 F.col("rows").cast("long"), F.col("null_keys").cast("long"), F.col("orphans").cast("long"),

@@ -127,3 +127,9 @@ def test_dirty_labels_and_quality_errors(spark):
     assert moderate.count() == 1010
     assert moderate.where(F.col("signup_date") == F.to_date(F.lit("1900-01-01"))).count() >= 5
     assert inject.inject_quality_errors(customers, "clean").count() == 1000
+
+
+def test_usage_of_few_customers_is_generated_by_many_tasks(spark):
+    usage = marketing.generate_usage(marketing.generate_customers(spark, 200))
+    used = usage.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(used) > 4

@@ -9,6 +9,7 @@ from datetime import date, datetime
 import pytest
 
 from flagstone.operators import rules
+from flagstone.sources.contracts import foreign_key_report
 from flagstone.sources.strict_load import LoadRules, load_passed, marketing_rules, strict_load
 from flagstone.streaming import alerts, jobs
 
@@ -84,3 +85,15 @@ def test_alerts_do_not_depend_on_order_repeats_or_restarts(spark, out_dir):
             spark.createDataFrame(part, jobs.USAGE_SCHEMA).repartition(3).write.mode("append").parquet(source)
             alerts.run_alerts(spark, source, fences, checkpoint, table, files_per_batch=2)
         assert sorted(map(tuple, alerts.current_alerts(spark, table).collect())) == expected
+
+
+def test_foreign_keys_are_counted_before_they_are_joined(spark):
+    tables = {
+        "parent": spark.createDataFrame([("a",), ("b",)], "id string"),
+        "child": spark.createDataFrame([("a",)] * 5 + [("x",)] * 3 + [(None,)] * 2, "parent_id string"),
+        "empty": spark.createDataFrame([], "parent_id string"),
+    }
+    report = foreign_key_report(tables.get, [("child", "parent_id", "parent", "id"), ("empty", "parent_id", "parent", "id")])
+    assert {r.child_table: (r.rows, r.null_keys, r.orphans) for r in report.collect()} == {"child": (10, 2, 3), "empty": (0, 0, 0)}
+    plan = foreign_key_report(tables.get, [("child", "parent_id", "parent", "id")])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 3
