@@ -91,14 +91,17 @@ class Separator:
         return best, sure[np.arange(len(best)), best]
 
 
-def _machine(features: np.ndarray, signs: np.ndarray, rounds: int = 300, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Weights and bias of a linear machine with squared hinge loss, by accelerated gradient descent."""
-    mean, root = features.mean(0, dtype=np.float64), np.sqrt(features.shape[1])
+def _machine(features: np.ndarray, rows: np.ndarray, signs: np.ndarray, rounds: int = 300, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Weights and bias of a linear machine with squared hinge loss for some ``rows``, by accelerated gradient descent."""
+    root = np.sqrt(features.shape[1])
     # One array is filled and changed in place, as the driver has little memory to spare.
-    scaled = np.ones((len(features), features.shape[1] + 1))
+    scaled = np.ones((len(rows), features.shape[1] + 1))
     inner = scaled[:, :-1]
-    np.subtract(features, mean, out=inner)
-    spread = np.sqrt(np.einsum("ij,ij->j", inner, inner) / len(features)) + 1e-5
+    for i in range(0, len(rows), 256):
+        inner[i : i + 256] = features[rows[i : i + 256]]
+    mean = inner.mean(0)
+    inner -= mean
+    spread = np.sqrt(np.einsum("ij,ij->j", inner, inner) / len(rows)) + 1e-5
     inner /= spread
     scaled /= root
     share = np.where(signs > 0, 0.5 / max((signs > 0).sum(), 1), 0.5 / max((signs < 0).sum(), 1))
@@ -112,17 +115,29 @@ def _machine(features: np.ndarray, signs: np.ndarray, rounds: int = 300, penalty
     return weights, now[-1] / root - weights @ mean
 
 
-def _separator(features: np.ndarray, labels: np.ndarray) -> Separator:
-    classes = sorted(set(labels.tolist()))
+def _separator(features: np.ndarray, labels: np.ndarray, inside: np.ndarray | None = None) -> Separator:
+    """Machines between the labels of all rows, or of those ``inside``."""
+    inside = np.ones(len(labels), bool) if inside is None else inside
+    classes = sorted(set(labels[inside].tolist()))
     pairs = list(combinations(range(len(classes)), 2))
     fitted = []
     for i, j in pairs:
-        rows = np.isin(labels, [classes[i], classes[j]])
-        fitted.append(_machine(features[rows], np.where(labels[rows] == classes[i], 1.0, -1.0)))
+        rows = np.flatnonzero(inside & np.isin(labels, [classes[i], classes[j]]))
+        fitted.append(_machine(features, rows, np.where(labels[rows] == classes[i], 1.0, -1.0)))
     weights = np.array([w for w, _ in fitted]).reshape(-1, FEATURES).T
     return Separator(classes, pairs, weights.astype(np.float32), np.array([b for _, b in fitted]))
 
 
+def _stacked(column: pa.ChunkedArray) -> np.ndarray:
+    """One row of features for each binary value, copied once."""
+    out, at = np.empty((len(column), FEATURES), np.float32), 0
+    for chunk in column.chunks:
+        for value in chunk:
+            out[at] = np.frombuffer(value.as_buffer(), np.float32)
+            at += 1
+    return out
+
+
 def fit(labelled: DataFrame, sample_per_language: int, text: str, lang: str) -> tuple[Separator | None, dict[str, Separator]]:
     """Machines between families, and between the languages of each, from about ``sample_per_language`` rows of each language.
 
@@ -144,13 +159,13 @@ def fit(labelled: DataFrame, sample_per_language: int, text: str, lang: str) ->
                 yield pa.RecordBatch.from_arrays([batch.column(1).slice(lo, hi - lo), pa.array([f.tobytes() for f in found], pa.binary())], ["lang", "features"])
 
     sample = rows.where(wanted).mapInArrow(measure, "lang string, features binary").toArrow()
-    features = np.frombuffer(b"".join(sample.column("features").to_pylist()), np.float32).reshape(-1, FEATURES)
-    labels = np.array(sample.column("lang").to_pylist())
+    features, labels = _stacked(sample.column("features")), np.array(sample.column("lang").to_pylist())
     del sample
+    pa.default_memory_pool().release_unused()
     if not len(labels):
         return None, {}
     families = np.array([FAMILIES.get(x, x) for x in labels.tolist()])
-    return _separator(features, families), {f: _separator(features[families == f], labels[families == f]) for f in sorted(set(families.tolist()))}
+    return _separator(features, families), {f: _separator(features, labels, families == f) for f in sorted(set(families.tolist()))}
 
 
 def language_of(text: Column, machines: tuple[Separator | None, dict[str, Separator]]) -> Column:
@@ -170,7 +185,8 @@ def language_of(text: Column, machines: tuple[Separator | None, dict[str, Separa
                 scores[lo + known[rows]] = sure[rows] * own
         return pa.StructArray.from_arrays([pa.array(names.tolist(), pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
-    return F.arrow_udf(run, "lang_pred string, score double")(text)
+    # Else Spark would copy the costly call into a filter on its result and run it twice for every row.
+    return F.arrow_udf(run, "lang_pred string, score double").asNondeterministic()(text)
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, sample_per_language: int = 600, text: str = "text", key: str = "doc_id", lang: str = "lang") -> DataFrame:

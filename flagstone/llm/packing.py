@@ -9,17 +9,20 @@ saves padding: whole sequences first, then pieces that fill their class well.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flagstone.llm.tokens import encode_texts, library_encoder
+from flagstone.llm.tokens import batch_encoder, library_encoder
 
 #: Sequence ids of one worker: its partition number above this many bits.
 SEQUENCE_BITS = 40
+#: Share of a sequence that may be padding.
+PADDING = 0.03
 
 
 @lru_cache(maxsize=1 << 16)
@@ -38,17 +41,10 @@ def cuts(length: int, capacity: int, padding: float) -> tuple[int, ...]:
     return tuple(out)
 
 
-def pack(encoded: DataFrame, capacity: int = 2048, padding: float = 0.03, key: str = "doc_id") -> DataFrame:
-    """One row per piece: key, ``start`` in its document, ``length``, ``ids``, ``doc_tokens``, ``sequence_id`` and ``offset`` there.
-
-    ``encoded`` has key, ``n_tokens`` and ``ids`` per document; a document without
-    ids gives no piece.  When a worker's documents end, the pieces of its unfilled
-    sequences are laid end to end and cut anew, the last of them into powers of
-    two, so that they need no padding (``capacity`` must be a power of two).
-    """
+def _batch_packer(capacity: int, padding: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` that packs documents (``key``, ``n_tokens``, ``ids``) into sequences."""
     if capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two")
-    kind = encoded.schema[key].dataType.simpleString()
     names = ["key", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,10 +95,31 @@ def pack(encoded: DataFrame, capacity: int = 2048, padding: float = 0.03, key: s
         if rows:
             yield batch_of()
 
-    out = f"key {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return encoded.select(key, "n_tokens", "ids").mapInArrow(run, out).withColumnRenamed("key", key)
+    return run
+
+
+def _piece_schema(kind: str) -> str:
+    return f"key {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+
+
+def pack(encoded: DataFrame, capacity: int = 2048, padding: float = PADDING, key: str = "doc_id") -> DataFrame:
+    """One row per piece: key, ``start`` in its document, ``length``, ``ids``, ``doc_tokens``, ``sequence_id`` and ``offset`` there.
+
+    ``encoded`` has key, ``n_tokens`` and ``ids`` per document; a document without
+    ids gives no piece.  When a worker's documents end, the pieces of its unfilled
+    sequences are laid end to end and cut anew, the last of them into powers of
+    two, so that they need no padding (``capacity`` must be a power of two).
+    """
+    kind = encoded.schema[key].dataType.simpleString()
+    return encoded.select(key, "n_tokens", "ids").mapInArrow(_batch_packer(capacity, padding), _piece_schema(kind)).withColumnRenamed("key", key)
 
 
 def pack_documents(docs: DataFrame, model: str, end_id: int, capacity: int = 2048, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Encode every whole text (null: empty), append ``end_id`` and pack the ids into sequences."""
-    return pack(encode_texts(docs, library_encoder, model, end_id, text, key), capacity, key=key)
+    """Encode every whole text (null: empty), append ``end_id`` and pack the ids into sequences, as ``pack`` does.
+
+    One worker does both for its documents, so their ids pass between no processes.
+    """
+    encode, fill = batch_encoder(library_encoder, model, end_id), _batch_packer(capacity, PADDING)
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    kind = docs.schema[key].dataType.simpleString()
+    return rows.mapInArrow(lambda batches: fill(encode(batches)), _piece_schema(kind)).withColumnRenamed("key", key)

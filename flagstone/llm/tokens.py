@@ -189,12 +189,8 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
 
 
-def encode_texts(docs: DataFrame, encoder: Callable[[str], PieceEncoder], model: str, end_id: int | None = None, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row per document: key, ``n_tokens`` and ``ids``, the token ids as little-endian unsigned 32-bit integers.
-
-    A null text counts as empty; ``end_id``, if given, follows each document's ids.
-    """
-    kind = docs.schema[key].dataType.simpleString()
+def batch_encoder(encoder: Callable[[str], PieceEncoder], model: str, end_id: int | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` that turns keys and texts into ``key``, ``n_tokens`` and ``ids``, as ``encode_texts`` returns them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(model)
@@ -206,5 +202,14 @@ def encode_texts(docs: DataFrame, encoder: Callable[[str], PieceEncoder], model:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.array(np.diff(bounds)), binary_array(ids, bounds)], ["key", "n_tokens", "ids"])
         coder.forget()
 
+    return run
+
+
+def encode_texts(docs: DataFrame, encoder: Callable[[str], PieceEncoder], model: str, end_id: int | None = None, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """One row per document: key, ``n_tokens`` and ``ids``, the token ids as little-endian unsigned 32-bit integers.
+
+    A null text counts as empty; ``end_id``, if given, follows each document's ids.
+    """
+    kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"key {kind}, n_tokens long, ids binary").withColumnRenamed("key", key)
+    return rows.mapInArrow(batch_encoder(encoder, model, end_id), f"key {kind}, n_tokens long, ids binary").withColumnRenamed("key", key)

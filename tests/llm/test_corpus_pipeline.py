@@ -36,6 +36,16 @@ def test_documents_without_any_language_label_go_on(spark):
     assert {(r.doc_id, r.lang) for r in kept} == {(1, None), (2, None), (5, None)}
 
 
+def test_language_of_each_document_is_found_once(spark, capsys):
+    made_up = [(i, text, lang, "made up", len(text)) for i, (text, lang) in enumerate([("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 5)]
+    docs = spark.createDataFrame(made_up, SCHEMA)
+    labelled = corpus_pipeline.label_languages(spark, docs, "")
+    capsys.readouterr()
+    labelled.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert {(r.text, r.lang) for r in labelled.collect()} == {(text, lang) for _, text, lang, *_ in made_up}
+
+
 def test_texts_that_are_cut_keep_their_own_replacement_characters(spark):
     shared, own = "é" * 150, "\x1aa�\x1ab\x1a "
     docs = spark.createDataFrame([(1, own + "x" + shared, None, None, 0), (2, "yz" + shared, None, None, 0)], SCHEMA)
