@@ -21,6 +21,8 @@ from flagstone.llm.texts import LOWER, text_slices
 FEATURES = 4096
 #: Lengths of the n-grams in bytes.
 GRAMS = (1, 2, 3)
+#: Rows of features that are fitted at once.
+BLOCK_ROWS = 64
 
 #: Families of common languages; any other language is a family of its own.
 FAMILIES = {
@@ -91,31 +93,42 @@ class Separator:
         return best, sure[np.arange(len(best)), best]
 
 
-def _machine(features: np.ndarray, rows: np.ndarray, signs: np.ndarray, rounds: int = 300, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Weights and bias of a linear machine with squared hinge loss for some ``rows``, by accelerated gradient descent."""
-    root = np.sqrt(features.shape[1])
-    # One array is filled and changed in place, as the driver has little memory to spare.
-    scaled = np.ones((len(rows), features.shape[1] + 1))
-    inner = scaled[:, :-1]
-    for i in range(0, len(rows), 256):
-        inner[i : i + 256] = features[rows[i : i + 256]]
-    mean = inner.mean(0)
-    inner -= mean
-    spread = np.sqrt(np.einsum("ij,ij->j", inner, inner) / len(rows)) + 1e-5
-    inner /= spread
-    scaled /= root
-    share = np.where(signs > 0, 0.5 / max((signs > 0).sum(), 1), 0.5 / max((signs < 0).sum(), 1))
-    step = 1 / (2 * (share * np.einsum("ij,ij->i", scaled, scaled)).sum() + penalty)
-    now = ahead = np.zeros(scaled.shape[1])
+def _machine(features: list[np.ndarray], copies: np.ndarray, rows: np.ndarray, signs: np.ndarray, rounds: int = 300, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Weights and bias of a linear machine with squared hinge loss for some ``rows``, by accelerated gradient descent.
+
+    A row counts as often as it has ``copies``.  Rows are widened a block at a
+    time, as the driver has little memory to spare.
+    """
+
+    def blocks() -> Iterator[tuple[slice, np.ndarray]]:
+        for i in range(0, len(rows), BLOCK_ROWS):
+            block = [features[r] for r in rows[i : i + BLOCK_ROWS]]
+            yield slice(i, i + len(block)), np.concatenate(block, dtype=np.float64).reshape(len(block), -1)
+
+    n = copies[rows].astype(np.float64)
+    mean = sum(n[at] @ x for at, x in blocks()) / n.sum()
+    spread = np.sqrt(sum(n[at] @ (x - mean) ** 2 for at, x in blocks()) / n.sum()) + 1e-5
+    root = np.sqrt(len(mean))
+    # Features count as (x - mean) / unit, next to a constant one for the bias.
+    unit = spread * root
+    share = 0.5 * n / np.where(signs > 0, n[signs > 0].sum(), n[signs < 0].sum())
+    step = 1 / (2 * sum(share[at] @ ((((x - mean) / unit) ** 2).sum(1) + 1 / root**2) for at, x in blocks()) + penalty)
+    now = ahead = np.zeros(len(mean) + 1)
     for t in range(rounds):
-        gap = np.maximum(0, 1 - signs * (scaled @ ahead))
-        new = ahead - step * (penalty * ahead - 2 * scaled.T @ (share * signs * gap))
+        inner = ahead[:-1] / unit
+        bias = ahead[-1] / root - inner @ mean
+        pull, total = np.zeros(len(mean)), 0.0
+        for at, x in blocks():
+            push = share[at] * signs[at] * np.maximum(0, 1 - signs[at] * (x @ inner + bias))
+            pull += push @ x
+            total += push.sum()
+        new = ahead - step * (penalty * ahead - 2 * np.append((pull - total * mean) / unit, total / root))
         now, ahead = new, new + t / (t + 3) * (new - now)
-    weights = now[:-1] / spread / root
+    weights = now[:-1] / unit
     return weights, now[-1] / root - weights @ mean
 
 
-def _separator(features: np.ndarray, labels: np.ndarray, inside: np.ndarray | None = None) -> Separator:
+def _separator(features: list[np.ndarray], copies: np.ndarray, labels: np.ndarray, inside: np.ndarray | None = None) -> Separator:
     """Machines between the labels of all rows, or of those ``inside``."""
     inside = np.ones(len(labels), bool) if inside is None else inside
     classes = sorted(set(labels[inside].tolist()))
@@ -123,25 +136,17 @@ def _separator(features: np.ndarray, labels: np.ndarray, inside: np.ndarray | No
     fitted = []
     for i, j in pairs:
         rows = np.flatnonzero(inside & np.isin(labels, [classes[i], classes[j]]))
-        fitted.append(_machine(features, rows, np.where(labels[rows] == classes[i], 1.0, -1.0)))
+        fitted.append(_machine(features, copies, rows, np.where(labels[rows] == classes[i], 1.0, -1.0)))
     weights = np.array([w for w, _ in fitted]).reshape(-1, FEATURES).T
     return Separator(classes, pairs, weights.astype(np.float32), np.array([b for _, b in fitted]))
 
 
-def _stacked(column: pa.ChunkedArray) -> np.ndarray:
-    """One row of features for each binary value, copied once."""
-    out, at = np.empty((len(column), FEATURES), np.float32), 0
-    for chunk in column.chunks:
-        for value in chunk:
-            out[at] = np.frombuffer(value.as_buffer(), np.float32)
-            at += 1
-    return out
-
-
 def fit(labelled: DataFrame, sample_per_language: int, text: str, lang: str) -> tuple[Separator | None, dict[str, Separator]]:
     """Machines between families, and between the languages of each, from about ``sample_per_language`` rows of each language.
 
-    The sample is drawn by a hash of the text.  Rows without language or text are not used.
+    The sample is drawn by a hash of the text, so copies are drawn together; they
+    are measured once and weigh by their number.  Rows without language or text
+    are not used.
     """
     rows = labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -156,16 +161,17 @@ def fit(labelled: DataFrame, sample_per_language: int, text: str, lang: str) ->
         for batch in batches:
             for lo, hi, data, offsets in text_slices(batch.column(0)):
                 found = frequencies(data, offsets)
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(lo, hi - lo), pa.array([f.tobytes() for f in found], pa.binary())], ["lang", "features"])
+                yield pa.RecordBatch.from_arrays([batch.column(1).slice(lo, hi - lo), batch.column(2).slice(lo, hi - lo), pa.array([f.tobytes() for f in found], pa.binary())], ["lang", "copies", "features"])
 
-    sample = rows.where(wanted).mapInArrow(measure, "lang string, features binary").toArrow()
-    features, labels = _stacked(sample.column("features")), np.array(sample.column("lang").to_pylist())
-    del sample
-    pa.default_memory_pool().release_unused()
+    drawn = rows.where(wanted).groupBy("text", "lang").agg(F.count("*").alias("copies"))
+    sample = drawn.mapInArrow(measure, "lang string, copies long, features binary").toArrow()
+    labels, copies = np.array(sample.column("lang").to_pylist()), sample.column("copies").to_numpy()
+    # Read where Arrow keeps them, without a copy.
+    features = [np.frombuffer(value.as_buffer(), np.float32) for value in sample.column("features")]
     if not len(labels):
         return None, {}
     families = np.array([FAMILIES.get(x, x) for x in labels.tolist()])
-    return _separator(features, families), {f: _separator(features, labels, families == f) for f in sorted(set(families.tolist()))}
+    return _separator(features, copies, families), {f: _separator(features, copies, labels, families == f) for f in sorted(set(families.tolist()))}
 
 
 def language_of(text: Column, machines: tuple[Separator | None, dict[str, Separator]]) -> Column:

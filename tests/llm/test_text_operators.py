@@ -6,10 +6,12 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flagstone.llm import language, likelihood, minhash, packing, passages, repetition, segment_bpe, sharding, token_files
@@ -191,6 +193,25 @@ def test_long_repeated_passages_are_found(spark, length):
     assert [bytes(r.kept) for r in passages.remove_repeated_passages(docs, length).orderBy("doc_id").collect()] == [b"x", b"y"]
 
 
+def test_languages_are_fitted_in_little_memory_however_many_copies_there_are(spark, monkeypatch):
+    # Texts made up for this test.
+    rng = random.Random(3)
+    words = {"en": ["the", "and", "with", "house"], "fr": ["le", "avec", "maison", "été"]}
+    made = [(" ".join(rng.choices(words[lang], k=30)), lang) for lang in words for _ in range(600)]
+    table = spark.createDataFrame(made + made[:1] * 900, "text string, lang string")
+    fitted, separator = [], language._separator
+    monkeypatch.setattr(language, "_separator", lambda features, *rest: fitted.append(len(features)) or separator(features, *rest))
+    tracemalloc.start()
+    machines = language.fit(table, 10_000, "text", "lang")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert fitted[0] == len(set(made))
+    # What the features of all distinct texts would take in double precision.
+    assert peak < len(set(made)) * language.FEATURES * 8
+    found = table.select(language.language_of(F.col("text"), machines)["lang_pred"].alias("found"), "lang")
+    assert found.where("found != lang").count() == 0
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = language.identify_languages(docs, docs.where("doc_id % 3 != 0")).join(docs.where("doc_id % 3 = 0"), "doc_id")
