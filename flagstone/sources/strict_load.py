@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagstone.session import materialize
+from flagstone.session import stored
 from flagstone.sources.contracts import MARKETING_RELATIONS, MARKETING_REQUIRED
 
 #: Reasons in the order in which they are tried.
@@ -88,7 +88,7 @@ def strict_load(spark: SparkSession, load: Callable[[str], DataFrame], rules: di
     report = []
     for name, wanted in rules.items():
         rows, lacking = _delivered(spark, load, name, wanted)
-        judged = materialize(_judged(rows, wanted, lacking, lambda parent: spark.read.parquet(os.path.join(out_dir, "loaded", parent))))
+        judged = stored(_judged(rows, wanted, lacking, lambda parent: spark.read.parquet(os.path.join(out_dir, "loaded", parent))))
         judged.where("_reason is null").select(rows.columns).write.parquet(os.path.join(out_dir, "loaded", name))
         bad = judged.where("_reason is not null").select(*rows.columns, F.col("_reason").alias("reason"), F.lit(1).cast("long").alias("delivered"))
         again = judged.where("_copies > 1").select(*rows.columns, F.lit("repeated").alias("reason"), (F.col("_copies") - 1).alias("delivered"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 from datetime import date, datetime
@@ -9,6 +10,7 @@ from datetime import date, datetime
 import pytest
 
 from flagstone.operators import rules
+from flagstone.session import checkpoint_dir
 from flagstone.sources.contracts import foreign_key_report
 from flagstone.sources.strict_load import LoadRules, load_passed, marketing_rules, strict_load
 from flagstone.streaming import alerts, jobs
@@ -40,6 +42,15 @@ def test_missing_columns_and_tables_fail_without_stopping_the_load(spark, out_di
     assert sorted(map(tuple, report.collect())) == [("a", 1, 1, 0, 0, 0, 0, False), ("b", 0, 0, 0, 0, 0, 0, False), ("c", 1, 0, 0, 0, 0, 1, False)]
 
 
+def test_loaded_rows_are_kept_by_column_and_not_checkpointed(spark, out_dir):
+    before = set(glob.glob(f"{checkpoint_dir(spark).removeprefix('file:')}/rdd-*"))
+    people = spark.createDataFrame([("a", date(2024, 1, 2), datetime(2024, 1, 3, 4, 5, 6, 789)), ("b", None, None)], "id string, day date, at timestamp")
+    report = strict_load(spark, {"people": people}.__getitem__, {"people": LoadRules(("id", "day", "at"), ("day", "at"))}, out_dir)
+    assert [tuple(r) for r in report.collect()] == [("people", 2, 2, 0, 0, 0, 0, True)]
+    assert sorted(map(tuple, spark.read.parquet(f"{out_dir}/loaded/people").collect()), key=str) == sorted(map(tuple, people.collect()), key=str)
+    assert set(glob.glob(f"{checkpoint_dir(spark).removeprefix('file:')}/rdd-*")) == before
+
+
 def test_marketing_rules_name_parents_first():
     seen = set()
     for name, wanted in marketing_rules().items():
