@@ -8,7 +8,7 @@
   replayed after a restart neither loses nor double-counts rows.
 * ``run_ingest`` appends every distinct arriving row to a Parquet table.
   Exact re-deliveries share their arrival time, so each batch is compared
-  only with the arrival months that it touches.
+  only with the arrival days that it touches.
 
 Progress lives in the checkpoint folder given to each job; a restart with the
 same folder resumes where the last run stopped.
@@ -123,6 +123,23 @@ def traffic_daily_means(spark: SparkSession, table_path: str) -> DataFrame:
                             {"sessions": "mean_sessions", "bounce_rate": "mean_bounce_rate"})
 
 
+def unknown_rows(batch: DataFrame, known: DataFrame, event_time: str) -> DataFrame:
+    """The distinct rows of ``batch`` that are not in ``known``, the table so far; both have ``ARRIVAL_MONTH``.
+
+    Equal rows arrived on the same day, so known rows of other days are left out before the join.
+    """
+    new = batch.dropDuplicates()
+    if known.isEmpty():
+        return new
+    day, month = F.to_date(event_time), F.col(ARRIVAL_MONTH)
+    first, last = map(F.lit, batch.agg(F.min(day), F.max(day)).first())
+    # The condition on months spares Spark the files of all others.
+    touched = month.between(F.trunc(first, "month"), last) & day.between(first, last)
+    known = known.where(month.isNull() | touched).alias("known")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in batch.columns]
+    return new.alias("new").join(known, same, "left_anti")
+
+
 def run_ingest(
     spark: SparkSession,
     source_dir: str,
@@ -134,7 +151,7 @@ def run_ingest(
 ) -> None:
     """Append every distinct arriving row (equal in all columns) to the Parquet table, by month of arrival.
 
-    A batch is compared with the months of the table that it touches.  No row is
+    A batch is compared with the arrival days of the table that it touches.  No row is
     too late, and a batch replayed after a stop finds its own rows and adds none.
     """
     rows = _source(spark, source_dir, schema, maxFilesPerTrigger=files_per_batch).withColumn(ARRIVAL_MONTH, F.trunc(event_time, "month"))
@@ -142,12 +159,8 @@ def run_ingest(
     spark.createDataFrame([], table_schema).write.mode("ignore").partitionBy(ARRIVAL_MONTH).parquet(table_path)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates()
-        first, last = batch.agg(F.min(ARRIVAL_MONTH), F.max(ARRIVAL_MONTH)).first()
         known = batch.sparkSession.read.schema(table_schema).parquet(table_path)
-        known = known.where(F.col(ARRIVAL_MONTH).isNull() | F.col(ARRIVAL_MONTH).between(F.lit(first), F.lit(last))).alias("known")
-        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in batch.columns]
-        new.alias("new").join(known, same, "left_anti").write.mode("append").partitionBy(ARRIVAL_MONTH).parquet(table_path)
+        unknown_rows(batch, known, event_time).write.mode("append").partitionBy(ARRIVAL_MONTH).parquet(table_path)
 
     query = (
         rows.writeStream.foreachBatch(append)

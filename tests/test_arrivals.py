@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from flagstone.sources import contracts, files, versions
 from flagstone.streaming import jobs
@@ -25,6 +26,34 @@ def test_ingest_keeps_every_distinct_row_of_files_with_mixed_times(spark, out_di
     assert found == Counter(set(made))
 
 
+def test_ingest_reads_the_first_batch_of_a_new_table_once(spark):
+    rows = spark.createDataFrame([("C1", date(2024, 1, 1), i % 4, 1, "core", datetime(2024, 1, 9)) for i in range(20)], jobs.USAGE_SCHEMA)
+    rows = rows.withColumn(jobs.ARRIVAL_MONTH, F.trunc("ingested_at", "month"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert jobs.unknown_rows(rows.mapInArrow(counted, rows.schema), rows.limit(0), "ingested_at").count() == 4
+    assert read.value == 20
+
+
+def test_ingest_compares_only_known_rows_of_the_same_days(spark, out_dir):
+    def arrived(*times):
+        rows = spark.createDataFrame([("C1", date(2024, 1, 1), 1, None, "core", t) for t in times], jobs.USAGE_SCHEMA)
+        return rows.withColumn(jobs.ARRIVAL_MONTH, F.trunc("ingested_at", "month"))
+
+    times = [datetime(2024, 1, 31, 23), datetime(2024, 2, 1), datetime(2024, 2, 3), None]
+    arrived(*times, *[datetime(2024, 2, 20, 1, i) for i in range(50)]).write.parquet(out_dir + "/known")
+    known = spark.read.parquet(out_dir + "/known")
+    found = jobs.unknown_rows(arrived(*times, datetime(2024, 2, 2), datetime(2024, 2, 2)), known, "ingested_at")
+    assert [r.ingested_at for r in found.collect()] == [datetime(2024, 2, 2)]
+    assert "2024-02-03" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert jobs.unknown_rows(arrived(None, None), known, "ingested_at").count() == 0
+
+
 def test_csv_keeps_nulls_empty_texts_and_na_apart(spark, out_dir):
     rows = [(1, "NA"), (2, None), (3, ""), (4, ' "x", '), (5, "\\N"), (6, "\\NA"), (7, "NA ")]
     files.write_csv(spark.createDataFrame(rows, "id int, region string"), out_dir + "/t")
