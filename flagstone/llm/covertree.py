Rule out distant embeddings by the angle between cover tree nodes

Symptom: op1_cover_tree_links spends most of its CPU in Python, comparing blocks of embeddings that have few near neighbours.
Evidence: 429 Python CPU seconds per GB on 10,256 embeddings; profiles show it testing the radii of every pair of nodes and following many pairs that hold no link.
Fix: nodes are bounded by adding angles, which is tighter than adding distances, and one bound for each node rules out most pairs before their own radii are tested.
Effect: at 0.6 GB of input CPU 574 -> 541 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 46 -> 46 MB; at 6 GB of input CPU 17911 -> 9938 s, shuffle 16.15 -> 16.15 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 151 -> 91 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 0.6 GB of input CPU 552 -> 566 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 41 -> 41 MB.

@@ -2,7 +2,7 @@
 
 A cover tree nests levels of centres whose radii halve from one level to the
 next.  Two trees are compared from their roots down, and a pair of nodes is
-dropped when the distance of its centres and their covering radii show that no
+dropped when the angle of its centres and their covering radii show that no
 members can be close enough.  When they show that all members are close enough, the
 two nodes are linked as wholes, so copies by the thousand are never listed in pairs.
 What is left are pairs of vectors, decided by their cosine in double precision.
@@ -97,17 +97,26 @@ def linked_nodes(left: list[Level], right: list[Level], cosine: float) -> Iterat
     Every such pair of points lies below exactly one of them.  A tree compared with
     itself gives each pair once, the lower position first, and every point with itself.
     """
-    reach = np.sqrt(2 - 2 * cosine)
+    # Angles add up along the sphere, which bounds unit vectors more closely than adding distances.
+    reach = np.arccos(cosine)
+    spreads = [[2 * np.arcsin(np.minimum(level.radii / 2, 1)) for level in tree] for tree in (left, right)]
     last, same = len(left) - 1, left is right
 
+    def spread(depth: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How far the angle of two points may differ from that of their nodes' centres."""
+        return spreads[0][depth][a] + spreads[1][depth][b] + ROUNDING
+
+    def lowest(depth: int, a: np.ndarray, b: np.ndarray) -> np.ndarray | float:
+        """The least dot product of centres at which two nodes may hold a pair."""
+        return cosine if depth == last else np.cos(np.minimum(reach + spread(depth, a, b), np.pi)) - ROUNDING
+
     def compare(depth: int, a: np.ndarray, b: np.ndarray, dots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which nodes with these dot products of centres may hold a pair, and which hold nothing else."""
-        ordered = a <= b if same else True
+        keep = (dots >= lowest(depth, a, b)) & (a <= b if same else True)
         if depth == last:
-            return (dots >= cosine) & ordered, np.ones(dots.shape, bool)
-        radii = left[depth].radii[a] + right[depth].radii[b] + ROUNDING
-        most, least = reach + radii, reach - radii
-        return ((most >= 2) | (dots >= 1 - most * most / 2)) & ordered, (least > ROUNDING) & (dots >= 1 - least * least / 2 + ROUNDING)
+            return keep, np.ones(dots.shape, bool)
+        least = reach - spread(depth, a, b)
+        return keep, (least > ROUNDING) & (dots >= np.cos(least) + ROUNDING)
 
     def descend(depth: int, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Compare the node pairs ``(a[i], b[i])`` of one level, and below them."""
@@ -135,15 +144,22 @@ def linked_nodes(left: list[Level], right: list[Level], cosine: float) -> Iterat
             yield from descend(depth + 1, np.repeat(rows, wide), ragged(first, wide))
 
     def dense(depth: int, a: slice, b: slice) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Compare every node of one run with every node of another by matrix products."""
+        """Compare every node of one run with every node of another by matrix products.
+
+        Nodes of like radii are compared together: the largest radius among them gives one
+        bound for each node of the other run, which rules out most pairs at once.
+        """
         every = np.arange(b.start, b.stop)
+        rows = a.start + np.argsort(left[depth].radii[a], kind="stable")
         step = max(1, TILE // len(every))
-        for at in range(a.start, a.stop, step):
-            part = np.arange(at, min(a.stop, at + step))
+        for at in range(0, len(rows), step):
+            part = rows[at : at + step]
             dots = left[depth].centres[part] @ right[depth].centres[b].T
-            keep, whole = compare(depth, part[:, None], every[None, :], dots)
-            i, j = np.nonzero(keep)
-            yield from below(depth, part[i], every[j], whole[i, j])
+            near = np.flatnonzero(dots >= lowest(depth, part[-1], every))
+            i, j = np.divmod(near, len(every))
+            dots, i, j = dots.ravel()[near], part[i], every[j]
+            keep, whole = compare(depth, i, j, dots)
+            yield from below(depth, i[keep], j[keep], whole[keep])
 
     if len(left[-1].centres) and len(right[-1].centres):
         yield from dense(0, slice(0, len(left[0].centres)), slice(0, len(right[0].centres)))

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from flagstone.llm import covertree
 from flagstone.llm.covertree import build, embedding_links, linked_nodes
 
 
@@ -45,6 +46,14 @@ def test_centres_stay_centres_and_cover_their_points():
             assert np.linalg.norm(members - upper.centres[i], axis=1).max() <= upper.radii[i] + 1e-7
 
 
+def test_nodes_at_too_wide_an_angle_are_dropped_with_all_below_them(monkeypatch):
+    wide = build(np.array([[1.0, 0.0], [0.5, 0.75**0.5]]))[1]
+    single = build(np.array([[0.0, -1.0]]))[1]
+    # Lists the children of nodes that are followed.
+    monkeypatch.setattr(covertree, "ragged", None)
+    assert not list(linked_nodes(wide, single, 0.9))
+
+
 def test_thousands_of_near_copies_are_linked_as_wholes(spark):
     rng = np.random.default_rng(9)
     centres = rng.normal(size=(3, 16))
